@@ -626,3 +626,29 @@ SELECT user_id,
        ELSE (CAST(revenue AS DOUBLE) - mu) / sd END AS revenue_z
 FROM user_accounts, s
 """
+
+
+# The named jobs of this module, each a function of (spark, base_dir).
+QUERIES = (
+    "order_revenue_by_category",
+    "order_value_histogram",
+    "price_range_buckets",
+    "catalog_facets",
+    "largest_orders_page",
+    "order_items_unwind",
+    "order_nested_filter",
+    "order_tags_edit",
+    "order_total_check",
+    "order_notification_render",
+    "delivered_orders_view",
+    "purchased_set_update",
+    "account_order_lookup",
+    "accounts_without_orders",
+    "daily_order_rollup",
+    "catalog_price_update",
+    "order_constraint_report",
+    "stock_level_gauge",
+    "revenue_leaderboard",
+    "nearby_customers",
+    "account_feature_scaling",
+)

@@ -237,3 +237,16 @@ FROM (SELECT DISTINCT sensor_id, time, CASE WHEN temperature = -999.0 THEN NULL
 WHERE time < TIMESTAMPTZ '2026-02-28 23:00:00+00'
 GROUP BY 1, 2
 """
+
+
+# The named jobs of this module, each a function of (spark, base_dir).
+QUERIES = (
+    "sensor_moving_average",
+    "sensor_period_change",
+    "latest_reading_per_sensor",
+    "sensor_gapfill",
+    "sensor_gapfill_locf",
+    "sensor_gapfill_linear",
+    "sensor_downsample",
+    "sensor_hourly_refresh",
+)

@@ -400,3 +400,20 @@ def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select("country", "event_type", F.col("events").cast("bigint").alias("events"),
                          F.col("total_duration").cast("bigint").alias("total_duration"),
                          F.hll_sketch_estimate("users_sketch").alias("approx_users"))
+
+
+# The named jobs of this module, each a function of (spark, base_dir).
+QUERIES = (
+    "event_type_pivot",
+    "top_referrers",
+    "session_stats_by_country",
+    "event_user_sample",
+    "daily_active_users",
+    "approx_daily_users",
+    "keep_last_events",
+    "session_ttl_expire",
+    "purchase_counter_series",
+    "web_event_ingest",
+    "hourly_event_rollup",
+    "event_rollup_sketch_merge",
+)
