@@ -64,3 +64,31 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped once per session into the shared work folder and
+    added with ``addPyFile``, the usual way to ship pure-Python code with a
+    job; a session that already shipped it is left alone.
+    """
+    import os
+    import zipfile
+    if spark.conf.get("tessera.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise ValueError("ship_package needs the work folder on a mounted file system")
+    os.makedirs(local, exist_ok=True)
+    zpath = os.path.join(local, "tessera.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    spark.conf.set("tessera.shipped", "true")
