@@ -66,11 +66,11 @@ def rate_in_window(samples: DataFrame, keys: Sequence[str], window: dt.timedelta
 
     Within each ``(series, t)`` window, the delta between consecutive
     samples is their difference, or the later value when the counter fell
-    (a restart). Rate = sum of deltas / seconds between the first and last
+    (a restart); samples sharing a timestamp are taken in value order. Rate = sum of deltas / seconds between the first and last
     sample; windows with fewer than two samples give no rate.
     """
     e = explode_steps(samples, window, step, start, end)
-    w = Window.partitionBy("series", "t").orderBy("ts")
+    w = Window.partitionBy("series", "t").orderBy("ts", "value")
     prev = F.lag("value").over(w)
     deltas = e.withColumn("delta", F.when(prev.isNull(), F.lit(None).cast("double"))
                                      .when(F.col("value") < prev, F.col("value"))
@@ -106,12 +106,12 @@ def histogram_quantile(bucket_rates: DataFrame, keys: Sequence[str], q: float, l
     g = (b.groupBy(*keys, "__le").agg(F.sum(rate_col).alias("__r"))
           .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col("__le").alias("le"),
                                                                     F.col("__r").alias("r")))).alias("bk")))
-    inf_rate = F.element_at(F.filter("bk", lambda x: x["le"] == float("inf")), 1)["r"]
+    inf_rate = F.try_element_at(F.filter("bk", lambda x: x["le"] == float("inf")), F.lit(1))["r"]
     g = g.withColumn("__inf", inf_rate).filter(F.col("__inf").isNotNull())
     rank = F.lit(q) * F.col("__inf")
     idx = F.array_position(F.transform("bk", lambda x: x["r"] >= rank), True)
-    hit = F.element_at("bk", idx.cast("int"))
-    prev = F.when(idx > 1, F.element_at("bk", (idx - 1).cast("int")))
+    hit = F.try_element_at("bk", idx.cast("int"))
+    prev = F.when(idx > 1, F.try_element_at("bk", (idx - 1).cast("int")))
     lower = F.coalesce(prev["le"], F.lit(0.0))
     below = F.coalesce(prev["r"], F.lit(0.0))
     finite = F.filter("bk", lambda x: x["le"] != float("inf"))

@@ -47,7 +47,7 @@ s AS (
                  WHEN value < lag(value) OVER w THEN value
                  ELSE value - lag(value) OVER w END AS delta
   FROM st WHERE t >= TIMESTAMPTZ '2026-02-01 00:05:00+00' AND t <= TIMESTAMPTZ '2026-03-01 00:00:00+00'
-  WINDOW w AS (PARTITION BY series, t ORDER BY ts)
+  WINDOW w AS (PARTITION BY series, t ORDER BY ts, value)
 ), r AS (
   SELECT t, series, any_value(tags) AS tags,
          sum(delta) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6) AS rate
