@@ -79,8 +79,11 @@ def sketch_partials(batch: DataFrame, keys: Sequence[str], sums: Mapping[str, Co
 
 def merge_sketches(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                    additive: Sequence[str], sketch_cols: Sequence[str]) -> DataFrame:
-    if stored is None:
-        return batch
-    return (stored.unionByName(batch).groupBy(*keys)
-                  .agg(*[F.sum(c).alias(c) for c in additive],
-                       *[F.hll_union_agg(c, True).alias(c) for c in sketch_cols]))
+    """Merge one or more pending batches (already reduced to partial state)
+    into the stored summary: sums add, sketches union. The merge is
+    associative and commutative, so batches may be merged one at a time or
+    all pending ones in a single aggregation, in any order."""
+    both = batch if stored is None else stored.unionByName(batch)
+    return (both.groupBy(*keys)
+                .agg(*[F.sum(c).alias(c) for c in additive],
+                     *[F.hll_union_agg(c, True).alias(c) for c in sketch_cols]))

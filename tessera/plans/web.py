@@ -373,33 +373,41 @@ FROM c GROUP BY 1, 2, 3, 4
 SKETCH_KEYS = ["country", "event_type"]
 
 
-def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily batches of events merged, in date order, into a stored summary of
-    exact sums and counts plus user sketches; approximate daily-active users
-    are read from the merged sketches.
-
-    Each day's batch is aggregated on its own (one pass over the day's
-    distinct events) and merged with the previous stored version only.
-    """
+def daily_sketch_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One batch of partial state per event date: exact sums per
+    (country, event type) plus a user sketch, over distinct events."""
     ev = (read_table(spark, base_dir, "web_events")
           .select("event_id", "event_date", "country", "event_type", "duration_sec", "user_id")
           .dropDuplicates(["event_id"])
           .select("event_date", norm_upper("country").alias("country"),
                   norm_lower("event_type").alias("event_type"), "duration_sec", "user_id"))
-    daily = rollups.sketch_partials(ev, ["event_date"] + SKETCH_KEYS,
-                                    {"events": F.lit(1).cast("bigint"), "total_duration": F.col("duration_sec")},
-                                    {"users_sketch": F.col("user_id")})
+    return rollups.sketch_partials(ev, ["event_date"] + SKETCH_KEYS,
+                                   {"events": F.lit(1).cast("bigint"), "total_duration": F.col("duration_sec")},
+                                   {"users_sketch": F.col("user_id")})
+
+
+def read_sketch_summary(summary: DataFrame) -> DataFrame:
+    return summary.select("country", "event_type", F.col("events").cast("bigint").alias("events"),
+                          F.col("total_duration").cast("bigint").alias("total_duration"),
+                          F.hll_sketch_estimate("users_sketch").alias("approx_users"))
+
+
+def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily batches of events merged into a stored summary of exact sums and
+    counts plus user sketches; approximate users are read from the sketches.
+
+    Each day's batch is reduced once to partial state and stored by date;
+    the pending batches are then merged into the summary (sums add,
+    sketches union) without rereading any raw event. Merging one day at a
+    time in date order gives the same summary, since the merge is
+    associative and commutative.
+    """
     root = work_path(spark, "event_rollup_sketch")
-    daily_path = write_parquet(daily, f"{root}/daily", partition_by=["event_date"])
-    days = sorted(r[0] for r in spark.read.parquet(daily_path).select("event_date").distinct().collect())
-    stored = None
-    for i, day in enumerate(days):
-        batch = spark.read.parquet(daily_path).filter(F.col("event_date") == F.lit(day)).drop("event_date")
-        merged = rollups.merge_sketches(stored, batch, SKETCH_KEYS, ["events", "total_duration"], ["users_sketch"])
-        stored = spark.read.parquet(write_parquet(merged, f"{root}/summary-v{i + 1}"))
-    return stored.select("country", "event_type", F.col("events").cast("bigint").alias("events"),
-                         F.col("total_duration").cast("bigint").alias("total_duration"),
-                         F.hll_sketch_estimate("users_sketch").alias("approx_users"))
+    daily_path = write_parquet(daily_sketch_batches(spark, base_dir), f"{root}/daily", partition_by=["event_date"])
+    pending = spark.read.parquet(daily_path).drop("event_date")
+    summary = rollups.merge_sketches(None, pending, SKETCH_KEYS, ["events", "total_duration"], ["users_sketch"])
+    stored = spark.read.parquet(write_parquet(summary, f"{root}/summary"))
+    return read_sketch_summary(stored)
 
 
 # The named jobs of this module, each a function of (spark, base_dir).

@@ -48,7 +48,7 @@ def write_atomically(folder: str, name: str, data: bytes) -> str:
     return final
 
 
-def lines_to_xz(folder: str, prefix: str = "part"):
+def lines_to_xz(folder: str, prefix: str = "part", preset: int = 3):
     """``mapInArrow`` body: one xz-compressed text file of the task's ``line`` values.
 
     Yields one manifest row per task: file, rows, raw_bytes, packed_bytes.
@@ -56,7 +56,7 @@ def lines_to_xz(folder: str, prefix: str = "part"):
     import lzma
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        comp = lzma.LZMACompressor(format=lzma.FORMAT_XZ)
+        comp = lzma.LZMACompressor(format=lzma.FORMAT_XZ, preset=preset)
         chunks, rows, raw = [], 0, 0
         for b in batches:
             for line in b.column("line").to_pylist():

@@ -58,3 +58,17 @@ def test_hourly_rollup_merge_equals_single_batch(spark, sf_dir, tmp_path):
         state = web.merge_hourly_batch(spark, state, p, str(tmp_path / f"v{i}"))
     merged = web.finish_hourly(state)
     assert one.exceptAll(merged).count() == 0 and merged.exceptAll(one).count() == 0
+
+
+def test_sketch_merge_day_by_day_equals_one_shot(spark, sf_dir):
+    from tessera.operators import rollups
+    daily = web.daily_sketch_batches(spark, sf_dir).persist()
+    days = sorted(r[0] for r in daily.select("event_date").distinct().collect())
+    stored = None
+    for day in reversed(days):
+        batch = daily.filter(F.col("event_date") == F.lit(day)).drop("event_date")
+        stored = rollups.merge_sketches(stored, batch, web.SKETCH_KEYS, ["events", "total_duration"],
+                                        ["users_sketch"]).checkpoint()
+    folded = web.read_sketch_summary(stored)
+    one = web.event_rollup_sketch_merge(spark, sf_dir)
+    assert folded.exceptAll(one).count() == 0 and one.exceptAll(folded).count() == 0
