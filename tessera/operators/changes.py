@@ -71,3 +71,53 @@ def collapse_signed(log: DataFrame, keys: Sequence[str], sign: str, seq: str, co
         F.max_by(F.when(F.col(sign) > 0, F.struct(*cols, F.col(seq).alias(seq))),
                  F.when(F.col(sign) > 0, F.col(seq))).alias("__last"))
     return agg.filter(F.col("__net") > 0).select(*keys, *[F.col(f"__last.{c}").alias(c) for c in list(cols) + [seq]])
+
+
+def delete_where(table: DataFrame, cond: Column | None = None, keys: DataFrame | None = None,
+                 key_cols: Sequence[str] = (), cols: Sequence[str] = ()) -> DataFrame:
+    """Delete rows matching ``cond`` or listed in ``keys``; with ``cols``,
+    blank only those columns of the matching rows instead."""
+    hit = F.coalesce(cond, F.lit(False)) if cond is not None else F.lit(False)
+    t = table
+    if keys is not None:
+        t = t.join(keys.select(*key_cols).distinct().withColumn("__k", F.lit(True)), list(key_cols), "left")
+        hit = hit | F.col("__k").isNotNull()
+    if cols:
+        out = t.withColumns({c: F.when(hit, F.lit(None).cast(table.schema[c].dataType)).otherwise(F.col(c))
+                             for c in cols})
+        return out.select(*table.columns)
+    return t.filter(~hit).select(*table.columns)
+
+
+def expire_rows(table: DataFrame, written_at: str, ttl_seconds: Column | int | None, as_of) -> DataFrame:
+    """Rows still alive at ``as_of`` with ``seconds_left``; no TTL never expires."""
+    ttl = ttl_seconds if isinstance(ttl_seconds, Column) else F.lit(ttl_seconds)
+    left = F.unix_micros(F.col(written_at)) + ttl.cast("bigint") * 1_000_000 - F.unix_micros(F.lit(as_of))
+    return (table.withColumn("seconds_left", F.floor(left / 1_000_000).cast("bigint"))
+                 .filter(ttl.isNull() | (left > 0)))
+
+
+def check_constraints(table: DataFrame, name: str, id_col: str, unique: Sequence[str] = (),
+                      not_null: Sequence[str] = (),
+                      references: Sequence[tuple[str, DataFrame, str]] = ()) -> DataFrame:
+    """Violations as ``(rule, id, detail)``: duplicate keys, nulls in required
+    columns, and values missing from a referenced table (anti joins)."""
+    out = []
+    for c in unique:
+        dup = table.groupBy(c).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(c)
+        out.append(table.join(dup, c).select(F.lit(f"{name}.unique.{c}").alias("rule"),
+                                             F.col(id_col).cast("string").alias("id"),
+                                             F.col(c).cast("string").alias("detail")))
+    for c in not_null:
+        out.append(table.filter(F.col(c).isNull()).select(F.lit(f"{name}.not_null.{c}").alias("rule"),
+                                                          F.col(id_col).cast("string").alias("id"),
+                                                          F.lit(None).cast("string").alias("detail")))
+    for c, ref, ref_col in references:
+        out.append(table.filter(F.col(c).isNotNull())
+                        .join(ref.select(F.col(ref_col).alias(c)).distinct(), c, "left_anti")
+                        .select(F.lit(f"{name}.references.{c}").alias("rule"),
+                                F.col(id_col).cast("string").alias("id"), F.col(c).cast("string").alias("detail")))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res.distinct()

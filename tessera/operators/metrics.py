@@ -120,3 +120,37 @@ def histogram_quantile(bucket_rates: DataFrame, keys: Sequence[str], q: float, l
               .when(hit["le"] == float("inf"), largest_finite)
               .otherwise(lower + (hit["le"] - lower) * (rank - below) / (hit["r"] - below)))
     return g.select(*keys, value.alias(name))
+
+
+def counter_series(events: DataFrame, labels: Sequence[str], ts: str, inc: Column | None = None,
+                   name: str = "counter") -> DataFrame:
+    """A counter that only grows: the running sum of increments per label set."""
+    from tessera.operators.windows import running_count
+    key = F.to_json(F.struct(*labels)) if labels else F.lit("")
+    return running_count(events, key, [ts], F.to_date(ts), name=name, weight=inc)
+
+
+def gauge_series(events: DataFrame, labels: Sequence[str], ts: str, op: str, value: str,
+                 name: str = "gauge") -> DataFrame:
+    """A gauge: 'set' replaces the value, 'inc'/'dec' change it, in ``ts`` order.
+
+    A running count of sets splits each series into segments; within a
+    segment the value is the set value plus the running sum of later
+    changes (0 before any set).
+    """
+    w = Window.partitionBy(*labels).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    is_set = F.col(op) == "set"
+    signed = F.when(F.col(op) == "inc", F.col(value)).when(F.col(op) == "dec", -F.col(value)).otherwise(F.lit(0.0))
+    seg = events.withColumn("__seg", F.sum(is_set.cast("int")).over(w))
+    w2 = Window.partitionBy(*labels, "__seg").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    base = F.first(F.when(is_set, F.col(value)), ignorenulls=True).over(w2)
+    return (seg.withColumn(name, F.coalesce(base, F.lit(0.0)) + F.sum(signed).over(w2)).drop("__seg"))
+
+
+def metric_summary(observations: DataFrame, labels: Sequence[str], value: str,
+                   quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Count, sum and exact quantiles of observations per label set."""
+    v = F.col(value)
+    return observations.groupBy(*labels).agg(
+        F.count(v).alias("count"), F.sum(v).alias("sum"),
+        *[F.percentile(v, q).alias(f"q{int(q * 1000):03d}") for q in quantiles])

@@ -264,3 +264,50 @@ def update_sets(current: DataFrame, added: DataFrame, removed: DataFrame,
     """Set membership after adding and removing ``(key, member)`` pairs in bulk."""
     return (current.select(*cols).unionByName(added.select(*cols)).distinct()
                    .join(removed.select(*cols).distinct(), on=list(cols), how="left_anti"))
+
+
+# ---------------------------------------------------------- nested values
+
+def unwind(df: DataFrame, col: str, keep_empty: bool = False, position: str | None = None,
+           alias: str | None = None) -> DataFrame:
+    """One row per array element; with ``keep_empty`` a null or empty array
+    keeps one row with a null element. ``position`` adds the 1-based index."""
+    name = alias or col
+    others = [c for c in df.columns if c != col]
+    if position:
+        gen = F.posexplode_outer(col) if keep_empty else F.posexplode(col)
+        out = df.select(*others, gen.alias("__pos", name))
+        return out.withColumn(position, (F.col("__pos") + 1).cast("int")).drop("__pos")
+    gen = F.explode_outer(col) if keep_empty else F.explode(col)
+    return df.select(*others, gen.alias(name))
+
+
+def filter_nested(df: DataFrame, path: str, cond=None, present: bool | None = None) -> DataFrame:
+    """Rows whose dotted ``path`` meets ``cond`` (a function of the value), or
+    whose value is present (non-null) or absent."""
+    v = F.col(path)
+    out = df
+    if present is not None:
+        out = out.filter(v.isNotNull() if present else v.isNull())
+    if cond is not None:
+        out = out.filter(cond(v))
+    return out
+
+
+def filter_array(df: DataFrame, col: str, mode: str, arg) -> DataFrame:
+    """Array tests: 'contains' a value, 'all' of values, 'overlaps' values,
+    'size' equal to n, or 'element' (one element meets the predicate ``arg``)."""
+    c = F.col(col)
+    if mode == "contains":
+        cond = F.array_contains(c, arg)
+    elif mode == "all":
+        cond = F.size(F.array_except(F.array(*[F.lit(x) for x in arg]), c)) == 0
+    elif mode == "overlaps":
+        cond = F.arrays_overlap(c, F.array(*[F.lit(x) for x in arg]))
+    elif mode == "size":
+        cond = F.size(c) == arg
+    elif mode == "element":
+        cond = F.exists(c, arg)
+    else:
+        raise ValueError(f"unknown array test {mode!r}")
+    return df.filter(F.coalesce(cond, F.lit(False)))
