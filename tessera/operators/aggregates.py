@@ -83,13 +83,16 @@ def histogram(df: DataFrame, col: str, width: float, aggs: Sequence[Column],
     """Fixed-width buckets ``floor(x / width) * width`` from the lowest to the
     highest non-empty bucket, empty inner buckets filled with ``zero``.
 
-    The grid is built from the aggregated result (one row per non-empty
-    bucket), so its size is set by the value range, never by the row count.
+    The two bounds come back as numbers; the grid between them is a
+    distributed ``range``, so a wide value range is spread over tasks.
     """
     idx = F.floor(F.col(col) / width).cast("bigint")
     agg = df.filter(F.col(col).isNotNull()).groupBy(idx.alias("__i")).agg(*aggs)
-    bounds = agg.agg(F.min("__i").alias("lo"), F.max("__i").alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("__i"))
+    lo, hi = agg.agg(F.min("__i"), F.max("__i")).first()
+    spark = df.sparkSession
+    if lo is None:
+        return agg.withColumn("bucket", F.lit(None).cast("double")).drop("__i").limit(0)
+    grid = spark.range(lo, hi + 1).withColumnRenamed("id", "__i")
     return (grid.join(agg, "__i", "left")
                 .withColumn("bucket", (F.col("__i") * F.lit(width)).cast("double"))
                 .drop("__i").fillna(dict(zero)))

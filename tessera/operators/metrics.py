@@ -127,7 +127,7 @@ def counter_series(events: DataFrame, labels: Sequence[str], ts: str, inc: Colum
     """A counter that only grows: the running sum of increments per label set."""
     from tessera.operators.windows import running_count
     key = F.to_json(F.struct(*labels)) if labels else F.lit("")
-    return running_count(events, key, [ts], F.to_date(ts), name=name, weight=inc)
+    return running_count(events, key, [ts], F.date_trunc("hour", ts), name=name, weight=inc)
 
 
 def gauge_series(events: DataFrame, labels: Sequence[str], ts: str, op: str, value: str,

@@ -232,9 +232,10 @@ def rank_within(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[Colum
     before the shuffle; a hot key therefore costs no more than a cold one.
     """
     w = Window.partitionBy(*[_col(k) for k in keys]).orderBy(*order)
-    rn = F.row_number().over(w) - F.lit(1 - base)
-    return df.withColumn(rank_col, rn.cast("int")).filter(
-        (F.col(rank_col) >= start) & (F.col(rank_col) <= stop))
+    shift = 1 - base
+    ranked = df.withColumn("__rn", F.row_number().over(w))
+    kept = ranked.filter((F.col("__rn") >= start + shift) & (F.col("__rn") <= stop + shift))
+    return kept.withColumn(rank_col, (F.col("__rn") - shift).cast("int")).drop("__rn")
 
 
 # ------------------------------------------------------------ set operations

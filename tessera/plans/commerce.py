@@ -517,8 +517,8 @@ def stock_level_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
     then decremented by each ordered quantity in (order_date, order_id, line)
     order. Items of unknown products are ignored.
 
-    The running sum is computed per (product, day) and offset by the totals
-    of the product's earlier days, so a best-selling product is spread over
+    The running sum is computed per (product, hour) and offset by the totals
+    of the product's earlier hours, so a best-selling product is spread over
     many tasks instead of one.
     """
     cat = read_table(spark, base_dir, "product_catalog").select("product_id", "stock", "created_at")
@@ -526,7 +526,7 @@ def stock_level_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
                         keep=["order_date"])
     known = lines.join(cat, "product_id", "inner").filter(F.col("order_date") >= F.col("created_at"))
     run = running_count(known.select("product_id", "order_id", "line", "order_date", "stock", "quantity"),
-                        F.col("product_id"), ["order_date", "order_id", "line"], F.to_date("order_date"),
+                        F.col("product_id"), ["order_date", "order_id", "line"], F.date_trunc("hour", "order_date"),
                         name="used", weight=F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)))
     return run.select("product_id", "order_id", "line", "order_date",
                       (F.col("stock").cast("bigint") - F.col("used")).alias("level"))

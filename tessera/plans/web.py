@@ -216,13 +216,13 @@ FROM l WHERE epoch_us(last_event) + 1800000000 > epoch_us(TIMESTAMPTZ '2026-02-2
 def purchase_counter_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running purchase counter per country, one value per purchase.
 
-    Counted per (country, day) first, so a country with most purchases is
-    still spread over one task per day.
+    Counted per (country, hour) first, so a country with most purchases is
+    still spread over one task per hour of events.
     """
     ev = (distinct_events(spark, base_dir, ["event_type", "country", "event_time"])
           .filter(norm_lower("event_type") == "purchase")
           .select("event_id", norm_upper("country").alias("country"), "event_time"))
-    out = running_count(ev, F.col("country"), ["event_time", "event_id"], F.to_date("event_time"))
+    out = running_count(ev, F.col("country"), ["event_time", "event_id"], F.date_trunc("hour", "event_time"))
     return out.select("event_id", "country", "event_time", "counter")
 
 
