@@ -163,12 +163,12 @@ FROM c
 def account_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete suspended accounts and their orders; blank the e-mail of inactive ones."""
     snap = accounts(spark, base_dir).withColumn("st", norm_lower("status"))
-    gone = snap.filter(F.col("st") == "suspended").select("user_id")
-    kept = snap.filter(~F.coalesce(F.col("st") == "suspended", F.lit(False)))
-    acc = kept.select(F.lit("account").alias("kind"), F.col("user_id").cast("string").alias("id"),
-                      F.when(F.col("st") == "inactive", F.lit(None).cast("string")).otherwise(F.col("email")).alias("email"))
+    suspended = F.col("st") == "suspended"
+    kept = ch.delete_where(ch.delete_where(snap, cond=suspended), cond=F.col("st") == "inactive", cols=["email"])
+    acc = kept.select(F.lit("account").alias("kind"), F.col("user_id").cast("string").alias("id"), "email")
     orders = read_table(spark, base_dir, "order_docs").select("order_id", "customer_id")
-    left = orders.join(gone, orders["customer_id"] == gone["user_id"], "left_anti")
+    gone = snap.filter(suspended).select(F.col("user_id").alias("customer_id"))
+    left = ch.delete_where(orders, keys=gone, key_cols=["customer_id"])
     return acc.unionByName(left.select(F.lit("order").alias("kind"), F.col("order_id").alias("id"),
                                        F.lit(None).cast("string").alias("email")))
 

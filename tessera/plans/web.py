@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions.common import norm_lower, norm_upper
 from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
+from tessera.operators import changes as ch
 from tessera.operators import rollups
 from tessera.operators.windows import keep_last, running_count
 from tessera.session import work_path
@@ -197,9 +198,7 @@ def session_ttl_expire(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     ev = (read_table(spark, base_dir, "web_events").select("session_id", "event_time")
           .filter((F.col("event_time") > F.lit(lo)) & (F.col("event_time") <= F.lit(as_of))))
     last = ev.groupBy("session_id").agg(F.max("event_time").alias("last_event"))
-    left_us = F.unix_micros("last_event") + ttl_minutes * 60 * 1_000_000 - F.unix_micros(F.lit(as_of))
-    return (last.withColumn("left_us", left_us).filter(F.col("left_us") > 0)
-                .select("session_id", "last_event", F.floor(F.col("left_us") / 1_000_000).cast("bigint").alias("seconds_left")))
+    return ch.expire_rows(last, "last_event", ttl_minutes * 60, as_of).select("session_id", "last_event", "seconds_left")
 
 
 SESSION_TTL_EXPIRE_SQL = """
