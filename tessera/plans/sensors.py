@@ -239,6 +239,30 @@ GROUP BY 1, 2
 """
 
 
+OUTAGE_MINUTES = 30
+
+
+def sensor_outage_report(spark: SparkSession, base_dir: str, minutes: int = OUTAGE_MINUTES) -> DataFrame:
+    """Gaps longer than ``minutes`` between consecutive distinct readings of
+    each sensor: the last reading before the gap, the first after it, and
+    the gap length in minutes."""
+    from pyspark.sql import Window
+    r = read_table(spark, base_dir, "sensor_readings").select("sensor_id", "time").distinct()
+    w = Window.partitionBy("sensor_id").orderBy("time")
+    gaps = r.withColumn("gap_end", F.lead("time").over(w))
+    length = (F.unix_micros("gap_end") - F.unix_micros("time")) / 60e6
+    return (gaps.filter(F.col("gap_end").isNotNull() & (length > minutes))
+                .select("sensor_id", F.col("time").alias("gap_start"), "gap_end", length.alias("minutes")))
+
+
+SENSOR_OUTAGE_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, time FROM sensor_readings),
+g AS (SELECT sensor_id, time AS gap_start, lead(time) OVER (PARTITION BY sensor_id ORDER BY time) AS gap_end FROM r)
+SELECT sensor_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 AS minutes
+FROM g WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 > 30
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "sensor_moving_average",
@@ -249,4 +273,5 @@ QUERIES = (
     "sensor_gapfill_linear",
     "sensor_downsample",
     "sensor_hourly_refresh",
+    "sensor_outage_report",
 )

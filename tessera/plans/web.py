@@ -409,6 +409,55 @@ def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_sketch_summary(stored)
 
 
+def web_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per day and country reaching each funnel step in order:
+    a page view, then an add-to-cart after it, then a purchase after that.
+
+    Each session is reduced to its step times by aggregation (first page
+    view; first add-to-cart after it; first purchase after that), so a very
+    long session is combined map-side like any other group. A session's day
+    and country are those of its first page view (ties: smallest event id).
+    """
+    ev = (distinct_events(spark, base_dir, ["session_id", "event_time", "event_type", "event_date", "country"])
+          .withColumn("t", norm_lower("event_type")))
+    first_view = (ev.filter(F.col("t") == "page_view").groupBy("session_id")
+                    .agg(F.min_by(F.struct("event_time", "event_date", norm_upper("country").alias("country")),
+                                  F.struct("event_time", "event_id")).alias("v")))
+    with_view = ev.join(first_view, "session_id")
+    cart = (with_view.filter((F.col("t") == "add_to_cart") & (F.col("event_time") > F.col("v.event_time")))
+                     .groupBy("session_id").agg(F.min("event_time").alias("cart_time")))
+    buy = (with_view.join(cart, "session_id")
+                    .filter((F.col("t") == "purchase") & (F.col("event_time") > F.col("cart_time")))
+                    .select("session_id").distinct().withColumn("bought", F.lit(True)))
+    per = (first_view.join(cart, "session_id", "left").join(buy, "session_id", "left")
+                     .select(F.col("v.event_date").alias("event_date"), F.col("v.country").alias("country"),
+                             F.col("cart_time").isNotNull().alias("carted"), F.coalesce("bought", F.lit(False)).alias("bought")))
+    out = per.groupBy("event_date", "country").agg(
+        F.count(F.lit(1)).alias("viewed"), F.count_if("carted").alias("carted"), F.count_if("bought").alias("purchased"))
+    return out.select("event_date", "country", "viewed", "carted", "purchased",
+                      (F.col("carted") / F.col("viewed")).alias("view_to_cart"),
+                      F.when(F.col("carted") > 0, F.col("purchased") / F.col("carted")).alias("cart_to_purchase"))
+
+
+WEB_CONVERSION_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT event_id, session_id, event_time, event_date, upper(trim(country)) AS country,
+                  lower(trim(event_type)) AS t FROM web_events),
+v AS (SELECT DISTINCT ON (session_id) session_id, event_time AS vt, event_date, country FROM e
+      WHERE t = 'page_view' ORDER BY session_id, event_time, event_id),
+c AS (SELECT e.session_id, min(e.event_time) AS ct FROM e JOIN v USING (session_id)
+      WHERE e.t = 'add_to_cart' AND e.event_time > v.vt GROUP BY e.session_id),
+b AS (SELECT DISTINCT e.session_id FROM e JOIN c USING (session_id) WHERE e.t = 'purchase' AND e.event_time > c.ct),
+per AS (SELECT v.event_date, v.country, c.ct IS NOT NULL AS carted, b.session_id IS NOT NULL AS bought
+        FROM v LEFT JOIN c USING (session_id) LEFT JOIN b USING (session_id))
+SELECT event_date, country, count(*) AS viewed, count(*) FILTER (WHERE carted) AS carted,
+       count(*) FILTER (WHERE bought) AS purchased,
+       (count(*) FILTER (WHERE carted)) / count(*) AS view_to_cart,
+       CASE WHEN count(*) FILTER (WHERE carted) > 0
+            THEN (count(*) FILTER (WHERE bought)) / (count(*) FILTER (WHERE carted)) END AS cart_to_purchase
+FROM per GROUP BY 1, 2
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "event_type_pivot",
@@ -423,4 +472,5 @@ QUERIES = (
     "web_event_ingest",
     "hourly_event_rollup",
     "event_rollup_sketch_merge",
+    "web_conversion_funnel",
 )
