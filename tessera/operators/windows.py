@@ -66,3 +66,30 @@ def running_count(df: DataFrame, key: Column, order: Sequence[str], slice_col: C
                        inner["__key"].eqNullSafe(offsets["__key"]) & (inner["__slice"] == offsets["__slice"]))
                  .select(*[inner[c] for c in df.columns],
                          (F.col("__offset") + F.col("__in")).alias(name)))
+
+
+def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int,
+               slice_col: Column, session_col: str = "session_seq") -> DataFrame:
+    """Number the sessions of each key: a new session starts at the key's
+    first event and after every gap longer than ``gap_seconds``.
+
+    Both steps are two-level so a key with a huge share of the rows never
+    sorts in one task: the previous event time comes from a ``lag`` inside
+    each (key, slice) plus the previous slice's last time (one row per key
+    and slice), and the session number is a running count of starts per
+    (key, slice) offset by the starts of earlier slices. ``slice_col`` must
+    be monotone in ``ts`` (e.g. the event date).
+    """
+    base = df.withColumn("__slice", slice_col)
+    last = base.groupBy(key, "__slice").agg(F.max(ts).alias("__slice_last"))
+    w_slices = Window.partitionBy(key).orderBy("__slice")
+    carry = last.withColumn("__carry", F.lag("__slice_last").over(w_slices)).select(key, "__slice", "__carry")
+    w_in = Window.partitionBy(key, "__slice").orderBy(ts, tie)
+    prev = F.coalesce(F.lag(ts).over(w_in), F.col("__carry"))
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(prev)
+    marked = (base.join(carry, [key, "__slice"], "left")
+                  .withColumn("__start", F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+                  .drop("__carry"))
+    numbered = running_count(marked, F.col(key), [ts, tie], F.col("__slice"), name=session_col,
+                             weight=F.col("__start"))
+    return numbered.drop("__slice", "__start")

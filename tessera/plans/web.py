@@ -19,7 +19,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
 from tessera.operators import changes as ch
 from tessera.operators import rollups
-from tessera.operators.windows import keep_last, running_count
+from tessera.operators.windows import keep_last, running_count, sessionize
 from tessera.session import work_path
 from tessera.sources.tables import read_table, table_path, write_parquet
 
@@ -458,6 +458,45 @@ FROM per GROUP BY 1, 2
 """
 
 
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def web_sessionize(spark: SparkSession, base_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions rebuilt from each known user's distinct events by an
+    inactivity gap: start and end, events, distinct pages, the exit page
+    (last event, ties by larger event id) and whether the session's events
+    all carry one tracked session id.
+
+    The gap and the session numbers are computed per (user, day) with small
+    per-user carries between days, so a crawler with a large share of all
+    events is spread over one task per active day.
+    """
+    ev = (distinct_events(spark, base_dir, ["user_id", "event_time", "page_url", "session_id"])
+          .filter(F.col("user_id").isNotNull()))
+    numbered = sessionize(ev.select("user_id", "event_id", "event_time", "page_url", "session_id"),
+                          "user_id", "event_time", "event_id", gap_seconds, F.to_date("event_time"))
+    return (numbered.groupBy("user_id", "session_seq")
+                    .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                         F.count(F.lit(1)).alias("events"), F.count_distinct("page_url").alias("pages"),
+                         F.max_by("page_url", F.struct("event_time", "event_id")).alias("exit_page"),
+                         (F.count_distinct("session_id") == 1).alias("matches_tracked"))
+                    .select("user_id", F.col("session_seq").cast("bigint"), "session_start", "session_end",
+                            "events", "pages", "exit_page", "matches_tracked"))
+
+
+WEB_SESSIONIZE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, event_time, page_url, session_id FROM web_events WHERE user_id IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS prev FROM e),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_time, event_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_seq FROM g)
+SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, min(event_time) AS session_start,
+       max(event_time) AS session_end, count(*) AS events, count(DISTINCT page_url) AS pages,
+       arg_max(page_url, (event_time, event_id)) AS exit_page, count(DISTINCT session_id) = 1 AS matches_tracked
+FROM s GROUP BY 1, 2
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "event_type_pivot",
@@ -473,4 +512,5 @@ QUERIES = (
     "hourly_event_rollup",
     "event_rollup_sketch_merge",
     "web_conversion_funnel",
+    "web_sessionize",
 )
