@@ -14,10 +14,35 @@ from pyspark.sql import functions as F
 
 
 def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: Column,
-                   n: int, name: str = "moving_avg") -> DataFrame:
-    """Mean of this row and the ``n - 1`` rows before it (nulls still take a row)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    return df.withColumn(name, F.avg(col).over(w))
+                   n: int, name: str = "moving_avg", slice_col: Column | None = None) -> DataFrame:
+    """Mean of this row and the ``n - 1`` rows before it (nulls still take a row).
+
+    With ``slice_col`` (monotone in ``order``, e.g. the day) the window runs
+    per (key, slice): each slice's first rows borrow the last ``n - 1``
+    values carried from the key's earlier slices (one small array per key
+    and slice), so a key with a huge share of the rows is spread over one
+    task per slice.
+    """
+    if slice_col is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
+        return df.withColumn(name, F.avg(col).over(w))
+    keep = n - 1
+    base = df.withColumn("__slice", slice_col).withColumn("__v", F.struct(col.cast("double").alias("v")))
+    w_in = Window.partitionBy(*keys, "__slice").orderBy(*order)
+    last_first = Window.partitionBy(*keys, "__slice").orderBy(*[F.desc(o) for o in order])
+    tails = (base.withColumn("__r", F.row_number().over(last_first)).filter(F.col("__r") <= keep)
+                 .groupBy(*keys, "__slice")
+                 .agg(F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col("__v")))).alias("__t")))
+    w_prev = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.flatten(F.collect_list(F.transform("__t", lambda x: x["__v"])).over(w_prev))
+    carry = tails.withColumn("__carry", F.slice(seen, F.greatest(F.size(seen) - (keep - 1), F.lit(1)), keep))
+    own = F.collect_list("__v").over(w_in.rowsBetween(-keep, 0))
+    joined = base.join(carry.select(*keys, "__slice", "__carry"), [*keys, "__slice"], "left")
+    both = F.concat(F.coalesce(F.col("__carry"), F.array().cast("array<struct<v:double>>")), own)
+    window_vals = F.slice(both, F.greatest(F.size(both) - keep, F.lit(1)), n)
+    present = F.filter(F.transform(window_vals, lambda x: x["v"]), lambda v: v.isNotNull())
+    avg = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda a, v: a + v) / F.size(present))
+    return joined.withColumn(name, avg).drop("__slice", "__v", "__carry")
 
 
 def period_change(df: DataFrame, keys: Sequence[str], order: str, col: str,

@@ -37,10 +37,11 @@ def readings(spark: SparkSession, base_dir: str, cols: list[str]) -> DataFrame:
 
 
 def sensor_moving_average(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
-    """Mean temperature of each reading and the two readings before it."""
+    """Mean temperature of each reading and the two readings before it,
+    windowed per sensor and day with the previous day's last readings carried in."""
     r = readings(spark, base_dir, ["temperature"])
-    return moving_average(r, ["sensor_id"], ["time"], F.col("temperature"), n).select(
-        "sensor_id", "time", "temperature", "moving_avg")
+    return moving_average(r, ["sensor_id"], ["time"], F.col("temperature"), n,
+                          slice_col=F.to_date("time")).select("sensor_id", "time", "temperature", "moving_avg")
 
 
 SENSOR_MOVING_AVERAGE_SQL = """

@@ -96,3 +96,23 @@ def test_rate_is_reset_aware(spark, points):
     inc = sum(b if b < a else b - a for (_, a), (_, b) in zip(pts, pts[1:]))
     assert len(out) == 1
     assert math.isclose(out[0]["rate"], inc / (pts[-1][0] - pts[0][0]), rel_tol=1e-9, abs_tol=1e-12)
+
+
+series = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6 * 24 * 60),
+                            st.one_of(st.none(), st.floats(-10, 10, allow_nan=False))), min_size=1, max_size=40)
+
+
+@LAW_SETTINGS
+@given(series, st.integers(2, 4))
+def test_sliced_moving_average_equals_plain(spark, rows, n):
+    from tessera.operators.windows import moving_average
+    uniq = {(k, mi): v for k, mi, v in rows}
+    data = [(k, T0 + dt.timedelta(minutes=mi), v) for (k, mi), v in uniq.items()]
+    df = spark.createDataFrame(data, "k int, t timestamp, v double")
+    plain = {(r["k"], r["t"]): r["m"] for r in moving_average(df, ["k"], ["t"], F.col("v"), n, "m").collect()}
+    sliced = {(r["k"], r["t"]): r["m"] for r in moving_average(df, ["k"], ["t"], F.col("v"), n, "m",
+                                                                slice_col=F.to_date("t")).collect()}
+    assert plain.keys() == sliced.keys()
+    for key, a in plain.items():
+        b = sliced[key]
+        assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
