@@ -118,3 +118,24 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_seconds: int,
     numbered = running_count(marked, F.col(key), [ts, tie], F.col("__slice"), name=session_col,
                              weight=F.col("__start"))
     return numbered.drop("__slice", "__start")
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order: str, value: Column, slice_col: Column,
+                name: str) -> DataFrame:
+    """The last non-null ``value`` strictly before each row, per key, by ``order``.
+
+    Two-level: a running ``last`` inside each (key, slice), falling back to
+    the last value of the key's earlier slices (one row per key and slice),
+    so a key with a huge share of the rows is spread over its slices.
+    ``slice_col`` must be monotone in ``order``.
+    """
+    base = df.withColumn("__slice", slice_col).withColumn("__val", value)
+    per_slice = (base.groupBy(*keys, "__slice")
+                     .agg(F.max_by("__val", F.when(F.col("__val").isNotNull(), F.col(order))).alias("__last")))
+    w_prev = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.withColumn("__carry", F.last("__last", ignorenulls=True).over(w_prev)).drop("__last")
+    w_in = Window.partitionBy(*keys, "__slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = base.withColumn("__in", F.last("__val", ignorenulls=True).over(w_in))
+    return (inner.join(carry, [*keys, "__slice"], "left")
+                 .withColumn(name, F.coalesce("__in", "__carry"))
+                 .drop("__slice", "__val", "__in", "__carry"))

@@ -70,19 +70,22 @@ def apply_account_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
                    .select(*ACCOUNT_COLS))
 
 
+SEQ_SLICE = 1024
+
+
 def change_counts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Applied inserts, updates, replaces and deletes, and no-ops, of a feed.
 
     A change is a no-op when it is an update or delete of a row that is
     absent at that point: the last reset before it is a delete, or there is
     none and the snapshot lacks the key. The last reset before each change
-    comes from a running ``last`` over the user's changes in ``seq`` order.
+    is found per user and range of ``seq`` with a carry between ranges.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    from tessera.operators.windows import last_before
     reset_op = F.when(F.col("op").isin("insert", "replace", "delete"), F.col("op"))
-    prior = (changes.select("user_id", "seq", "op").withColumn("prev_reset", F.last(reset_op, ignorenulls=True).over(w))
-                    .join(snapshot.select("user_id").withColumn("__in", F.lit(True)), "user_id", "left"))
+    prior = last_before(changes.select("user_id", "seq", "op"), ["user_id"], "seq", reset_op,
+                        F.floor(F.col("seq") / SEQ_SLICE), "prev_reset")
+    prior = prior.join(snapshot.select("user_id").withColumn("__in", F.lit(True)), "user_id", "left")
     present = F.when(F.col("prev_reset").isNull(), F.col("__in").isNotNull()).otherwise(F.col("prev_reset") != "delete")
     kind = F.when(F.col("op").isin("update", "delete") & ~present, F.lit("noop")).otherwise(F.col("op"))
     return prior.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("changes"))
@@ -210,18 +213,16 @@ def signed_log(changes: DataFrame) -> DataFrame:
     """A collapsing log from a change feed: each insert or replace adds its state
     (+1) and retracts the key's previous state (-1); a delete retracts it.
 
-    The previous state of each change comes from a ``lag`` over the user's
-    resets in ``seq`` order.
+    The previous reset of each reset comes from a per-user, per-range-of-seq
+    ``last`` with a carry between ranges.
     """
-    from pyspark.sql import Window
+    from tessera.operators.windows import last_before
     resets = changes.filter(F.col("op").isin("insert", "replace", "delete"))
-    w = Window.partitionBy("user_id").orderBy("seq")
-    state = F.struct(*VALUE_COLS)
-    r = resets.withColumn("prev", F.lag(F.when(F.col("op") != "delete", state)).over(w)) \
-              .withColumn("prev_seq", F.lag("seq").over(w))
+    state = F.struct((F.col("op") == "delete").alias("gone"), *VALUE_COLS)
+    r = last_before(resets, ["user_id"], "seq", state, F.floor(F.col("seq") / SEQ_SLICE), "prev")
     plus = r.filter(F.col("op") != "delete").select("user_id", "seq", F.lit(1).alias("sign"), *VALUE_COLS)
-    minus = r.filter(F.col("prev").isNotNull()).select("user_id", "seq", F.lit(-1).alias("sign"),
-                                                       *[F.col(f"prev.{c}").alias(c) for c in VALUE_COLS])
+    minus = (r.filter(F.col("prev").isNotNull() & ~F.col("prev.gone"))
+              .select("user_id", "seq", F.lit(-1).alias("sign"), *[F.col(f"prev.{c}").alias(c) for c in VALUE_COLS]))
     return plus.unionByName(minus)
 
 

@@ -116,3 +116,23 @@ def test_sliced_moving_average_equals_plain(spark, rows, n):
     for key, a in plain.items():
         b = sliced[key]
         assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+marks = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.one_of(st.none(), st.sampled_from("abc"))),
+                 min_size=1, max_size=40)
+
+
+@LAW_SETTINGS
+@given(marks, st.integers(1, 7))
+def test_last_before_with_slices_equals_one_slice(spark, rows, width):
+    from tessera.operators.windows import last_before
+    uniq = {(k, o): v for k, o, v in rows}
+    df = spark.createDataFrame([(k, o, v) for (k, o), v in uniq.items()], "k int, o int, v string")
+    one = {(r["k"], r["o"]): r["p"] for r in last_before(df, ["k"], "o", F.col("v"), F.lit(0), "p").collect()}
+    many = {(r["k"], r["o"]): r["p"] for r in last_before(df, ["k"], "o", F.col("v"), F.floor(F.col("o") / width),
+                                                          "p").collect()}
+    want = {}
+    for (k, o) in uniq:
+        prior = [(o2, v) for (k2, o2), v in uniq.items() if k2 == k and o2 < o and v is not None]
+        want[(k, o)] = max(prior)[1] if prior else None
+    assert one == want and many == want
