@@ -55,21 +55,59 @@ def dead_letter(batch: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], schema) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping the latest row per key in a versioned table.
-
-    Batch ``n`` reads the version written by the last earlier batch, merges
-    its rows (latest by ``order`` wins) and writes version ``n``; a replayed
-    batch rewrites the same version, so the sink is safe to replay.
+def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], schema,
+                      buckets: int = 64) -> tuple[Callable[[DataFrame, int], None], Callable]:
+    """A replay-safe ``foreachBatch`` sink keeping the latest row per key.
+
+    The table is split into ``buckets`` hash buckets of the key. Batch ``n``
+    rewrites only the buckets its rows touch (merging them with their
+    previous versions, latest by ``order`` wins) under ``data/batch=n`` and
+    writes a manifest naming the current version of every bucket; a
+    replayed batch starts from the manifest of the batch before it, so it
+    writes the same files again. Returns the sink and a reader of the
+    current table.
     """
     cols = [f.name for f in schema.fields]
+    rest = [c for c in cols if c not in keys]
+
+    def bucket_of(df: DataFrame) -> DataFrame:
+        return df.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+    def manifest(spark, before: int | None) -> dict[int, int]:
+        try:
+            m = spark.read.parquet(f"{root}/manifest")
+            ids = [r[0] for r in m.select("batch").distinct().collect() if before is None or r[0] < before]
+        except Exception:
+            return {}
+        if not ids:
+            return {}
+        rows = spark.read.parquet(f"{root}/manifest/batch={max(ids)}").collect()
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def paths(current: dict[int, int], wanted) -> list[str]:
+        return [f"{root}/data/batch={current[b]}/__bucket={b}" for b in wanted if b in current]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = previous_version(spark, root, batch_id, schema)
-        both = prev.unionByName(batch.select(*cols))
-        rest = [c for c in cols if c not in keys]
-        latest = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("m")).select(*keys, "m.*")
-        write_batch(latest, root, batch_id)
-
-    return sink
+        current = manifest(spark, batch_id)
+        fresh = bucket_of(batch.select(*cols)).persist()
+        touched = sorted(r[0] for r in fresh.select("__bucket").distinct().collect())
+        old = paths(current, touched)
+        both = fresh
+        if old:
+            both = bucket_of(spark.read.schema(schema).parquet(*old)).unionByName(fresh)
+        latest = (both.groupBy("__bucket", *keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("m"))
+                      .select("__bucket", *keys, "m.*"))
+        latest.write.mode("overwrite").partitionBy("__bucket").parquet(f"{root}/data/batch={batch_id}")
+        current.update({b: batch_id for b in touched})
+        spark.createDataFrame(sorted(current.items()), "bucket int, version bigint") \
+             .write.mode("overwrite").parquet(f"{root}/manifest/batch={batch_id}")
+        fresh.unpersist()
+
+    def read(spark) -> DataFrame:
+        current = manifest(spark, None)
+        if not current:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths(current, sorted(current)))
+
+    return sink, read
