@@ -311,24 +311,36 @@ def hourly_partials(batch: DataFrame):
         members={"users": F.col("user_id"), "sessions": F.col("session_id")})
 
 
-def merge_hourly_batch(spark: SparkSession, stored, batch: DataFrame, path: str):
+def merge_hourly_batch(spark: SparkSession, stored: dict | None, batch: DataFrame, path: str) -> dict:
     """Merge one batch of clean events into the stored hourly rollup.
 
-    Only the batch is aggregated; the stored partial sums and distinct
-    members are unioned with it and written as a new version, partitioned
-    by month of ``event_date``.
+    The stored rollup is a map from month to the folder holding that month's
+    current partial sums and distinct members. Only the batch is
+    aggregated, only the months it touches are read and rewritten (to
+    ``path``), and the returned map points those months at the new folder;
+    other months are not touched.
     """
-    if stored is not None:
-        stored = (stored[0].drop("month"), stored[1].drop("month"))
-    state = rollups.merge_exact(stored, hourly_partials(batch), HOURLY_KEYS,
-                                ["event_count", "duration_sum", "duration_n"])
     month = F.date_format("event_date", "yyyy-MM")
+    fresh = hourly_partials(batch)
+    months = sorted(r[0] for r in fresh[0].select(month).distinct().collect())
+    handle = dict(stored or {})
+    touched = {m: handle[m] for m in months if m in handle}
+    previous = None
+    if touched:
+        previous = (spark.read.parquet(*[f"{p}/partials/month={m}" for m, p in touched.items()]),
+                    spark.read.parquet(*[f"{p}/members/month={m}" for m, p in touched.items()]))
+    state = rollups.merge_exact(previous, fresh, HOURLY_KEYS, ["event_count", "duration_sum", "duration_n"])
     state = (state[0].withColumn("month", month), state[1].withColumn("month", month))
-    return rollups.write_state(spark, state, path, partition_by=["month"])
+    rollups.write_state(spark, state, path, partition_by=["month"])
+    handle.update({m: path for m in months})
+    return handle
 
 
-def finish_hourly(state) -> DataFrame:
-    out = rollups.finish_exact((state[0].drop("month"), state[1].drop("month")), HOURLY_KEYS,
+def finish_hourly(spark: SparkSession, handle: dict) -> DataFrame:
+    """Final hourly rows from the stored partial sums and distinct members."""
+    partials = spark.read.parquet(*[f"{p}/partials/month={m}" for m, p in handle.items()])
+    members = spark.read.parquet(*[f"{p}/members/month={m}" for m, p in handle.items()])
+    out = rollups.finish_exact((partials, members), HOURLY_KEYS,
                                {"users": "unique_users", "sessions": "unique_sessions"})
     return out.select(
         "event_date", F.col("event_hour").cast("int").alias("event_hour"), "country", "event_type",
@@ -351,7 +363,7 @@ def hourly_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "hourly_event_rollup")
     state = merge_hourly_batch(spark, None, first, f"{root}/v1")
     state = merge_hourly_batch(spark, state, second, f"{root}/v2")
-    return finish_hourly(state)
+    return finish_hourly(spark, state)
 
 
 HOURLY_EVENT_ROLLUP_SQL = """

@@ -51,12 +51,12 @@ def test_ingest_counts_and_idempotence(spark, sf_dir, tmp_path):
 
 def test_hourly_rollup_merge_equals_single_batch(spark, sf_dir, tmp_path):
     clean = web.clean_events(spark, sf_dir)
-    one = web.finish_hourly(web.merge_hourly_batch(spark, None, clean, str(tmp_path / "one")))
+    one = web.finish_hourly(spark, web.merge_hourly_batch(spark, None, clean, str(tmp_path / "one")))
     parts = clean.randomSplit([0.3, 0.3, 0.4], seed=7)
     state = None
     for i, p in enumerate(parts):
         state = web.merge_hourly_batch(spark, state, p, str(tmp_path / f"v{i}"))
-    merged = web.finish_hourly(state)
+    merged = web.finish_hourly(spark, state)
     assert one.exceptAll(merged).count() == 0 and merged.exceptAll(one).count() == 0
 
 
