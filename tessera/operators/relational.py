@@ -31,12 +31,8 @@ def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     out = df
     for c in cols:
         if "." in c:
-            parent, field = c.rsplit(".", 1)
-            top = parent.split(".")[0]
-            if parent == top:
-                out = out.withColumn(top, F.col(top).dropFields(field))
-            else:
-                out = out.withColumn(top, F.col(top).dropFields(c.split(".", 1)[1]))
+            top, rest = c.split(".", 1)
+            out = out.withColumn(top, F.col(top).dropFields(rest))
         else:
             out = out.drop(c)
     return out

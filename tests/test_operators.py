@@ -98,3 +98,10 @@ def test_expire_rows(spark):
                                 (3, dt.datetime(2020, 1, 1, tzinfo=UTC), None)], "id int, w timestamp, ttl int")
     got = {r["id"]: r["seconds_left"] for r in ch.expire_rows(df, "w", F.col("ttl"), now).collect()}
     assert got == {1: 1800, 3: None}
+
+
+def test_drop_nested_fields(spark):
+    df = spark.createDataFrame([(1, (("x", "y"), "z"))], "id int, a struct<b: struct<c: string, d: string>, e: string>")
+    out = rel.drop_columns(df, ["a.b.c", "a.e"])
+    assert out.schema.simpleString() == "struct<id:int,a:struct<b:struct<d:string>>>"
+    assert rel.drop_columns(df, ["id"]).columns == ["a"]
