@@ -32,3 +32,20 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     p = plan_of(web.session_ttl_expire(spark, sf_dir))
     assert "ReadSchema: struct<event_time:timestamp,session_id:string>" in p or \
         "struct<event_time:timestamp,session_id:string>" in p
+
+
+def test_no_job_plans_a_cross_or_nested_loop_join(spark, sf_dir):
+    import importlib
+    import os
+    import pkgutil
+
+    import tessera.plans
+    small = os.path.join(os.path.dirname(sf_dir), "sf0.001")
+    offenders = []
+    for info in pkgutil.iter_modules(tessera.plans.__path__):
+        mod = importlib.import_module(f"tessera.plans.{info.name}")
+        for name in getattr(mod, "QUERIES", ()):
+            plan = getattr(mod, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+            if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+                offenders.append(name)
+    assert offenders == []
