@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.common import norm_lower
 from tessera.operators import changes as ch
-from tessera.session import work_path
+from tessera.session import job, work_path
 from tessera.sources.tables import read_table, write_parquet
 
 VALUE_COLS = ["username", "email", "age", "status", "country", "revenue"]
@@ -91,6 +91,7 @@ def change_counts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return prior.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("changes"))
 
 
+@job
 def account_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """The next account snapshot after the change feed, written as a new table version."""
     snap = accounts(spark, base_dir)
@@ -99,6 +100,7 @@ def account_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*ACCOUNT_COLS)
 
 
+@job
 def account_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-row upserts from each user's latest insert or replace change."""
     snap = accounts(spark, base_dir)
@@ -121,6 +123,7 @@ FROM u LEFT JOIN user_accounts a USING (user_id)
 """
 
 
+@job
 def account_patch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column patches from update changes to existing accounts (listed null sets null)."""
     snap = accounts(spark, base_dir)
@@ -149,6 +152,7 @@ FROM user_accounts a
 ACCOUNT_PATCH_SQL = _patch_sql()
 
 
+@job
 def conditional_account_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Insert-if-absent per insert change, with whether each was applied."""
     cands = change_feed(spark, base_dir).filter(F.col("op") == "insert")
@@ -163,6 +167,7 @@ FROM c
 """
 
 
+@job
 def account_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete suspended accounts and their orders; blank the e-mail of inactive ones."""
     snap = accounts(spark, base_dir).withColumn("st", norm_lower("status"))
@@ -186,6 +191,7 @@ WHERE customer_id IS NULL OR customer_id NOT IN (SELECT user_id FROM user_accoun
 """
 
 
+@job
 def revenue_counter_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account revenue plus delivered order totals (new keys start at 0), in cents exactly."""
     snap = accounts(spark, base_dir).select("user_id", F.col("revenue").cast("decimal(20,2)").alias("revenue"))
@@ -226,6 +232,7 @@ def signed_log(changes: DataFrame) -> DataFrame:
     return plus.unionByName(minus)
 
 
+@job
 def signed_row_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surviving state per user after cancelling a signed change log."""
     log = signed_log(change_feed(spark, base_dir))

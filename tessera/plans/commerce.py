@@ -15,7 +15,7 @@ from tessera.functions.common import fixed2_text, norm_lower, norm_upper, round_
 from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
 from tessera.operators.windows import running_count
-from tessera.session import work_path
+from tessera.session import job, work_path
 from tessera.sources.tables import read_table, write_parquet
 
 
@@ -34,6 +34,7 @@ def order_lines(orders: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 # ------------------------------------------------------------------ revenue
 
+@job
 def order_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, units and distinct orders per product category, ranked.
 
@@ -74,6 +75,7 @@ FROM by_cat
 """
 
 
+@job
 def order_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per 50-wide bucket of order total, gaps as zero."""
     orders = read_table(spark, base_dir, "order_docs").select("total")
@@ -99,6 +101,7 @@ FROM g LEFT JOIN b USING (idx)
 PRICE_RANGES = [("cheap", 0.0, 20.0), ("mid", 20.0, 100.0), ("premium", 100.0, None), ("under_50", 0.0, 50.0)]
 
 
+@job
 def price_range_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products and mean rating per named half-open price range."""
     cat = read_table(spark, base_dir, "product_catalog").select("price", "rating")
@@ -117,6 +120,7 @@ GROUP BY r.range
 """
 
 
+@job
 def catalog_facets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of category, tag and spec key values over in-stock priced products."""
     cat = (read_table(spark, base_dir, "product_catalog")
@@ -138,6 +142,7 @@ SELECT 'spec_key', k, count(*) FROM (SELECT DISTINCT product_id, unnest(map_keys
 """
 
 
+@job
 def largest_orders_page(spark: SparkSession, base_dir: str, skip: int = 20, limit: int = 20) -> DataFrame:
     """Orders at positions 21 to 40 by total descending, order id ascending."""
     orders = read_table(spark, base_dir, "order_docs").select("order_id", "total", "order_date")
@@ -156,6 +161,7 @@ WHERE position BETWEEN 21 AND 40
 
 # ------------------------------------------------------- nested documents
 
+@job
 def order_items_unwind(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per order item with 1-based line; item-less orders keep one row."""
     o = read_table(spark, base_dir, "order_docs")
@@ -182,6 +188,7 @@ FROM order_docs o LEFT JOIN lines l USING (order_id)
 """
 
 
+@job
 def order_nested_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders shipped to DE/FR/NL, tagged gift or express, with one item of
     quantity >= 2 and price >= 50 (both on the same item)."""
@@ -205,6 +212,7 @@ WHERE upper(trim(shipping_address.country)) IN ('DE', 'FR', 'NL')
 """
 
 
+@job
 def order_tags_edit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk collection edits: drop 'promo' tags, append 'reviewed' to delivered
     orders, sorted distinct product ids, and a country map entry."""
@@ -235,6 +243,7 @@ FROM order_docs
 """
 
 
+@job
 def order_total_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-order check of the stored total against its items, recording the
     failure reason per row instead of stopping the job."""
@@ -287,6 +296,7 @@ def is_html_template(template: str) -> bool:
     return "<html" in low or "<body" in low
 
 
+@job
 def order_notification_render(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-confirmation subject and body per order with an e-mail address."""
     o = read_table(spark, base_dir, "order_docs").filter(F.col("customer.email").isNotNull())
@@ -315,6 +325,7 @@ FROM order_docs WHERE customer.email IS NOT NULL
 """
 
 
+@job
 def delivered_orders_view(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
     """Delivered orders as a copy laid out for lookups by customer id.
 
@@ -344,6 +355,7 @@ FROM order_docs WHERE lower(trim(status)) = 'delivered' AND customer_id IS NOT N
 """
 
 
+@job
 def purchased_set_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """(customer, product) set after adding delivered and removing returned purchases."""
     o = read_table(spark, base_dir, "order_docs").select("customer_id", "status", "items")
@@ -370,6 +382,7 @@ WHERE st = 'returned' AND customer_id IS NOT NULL AND product_id IS NOT NULL
 
 # ------------------------------------------------------------ accounts
 
+@job
 def account_order_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every account with the sorted array of its orders (empty when none)."""
     acc = read_table(spark, base_dir, "user_accounts").select("user_id")
@@ -391,6 +404,7 @@ FROM user_accounts u LEFT JOIN (
 """
 
 
+@job
 def accounts_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts with no order, and orders whose customer has no account."""
     acc = read_table(spark, base_dir, "user_accounts").select("user_id")
@@ -412,6 +426,7 @@ WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM user_accounts u WH
 """
 
 
+@job
 def daily_order_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, item quantity and revenue per day, shipping country and payment
     method, stored as a summary table partitioned by month."""
@@ -438,6 +453,7 @@ FROM order_docs GROUP BY 1, 2, 3
 """
 
 
+@job
 def catalog_price_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bulk update: garden prices up ten percent (half-up to cents), negative stock to 0."""
     cat = read_table(spark, base_dir, "product_catalog").select("product_id", "category", "price", "stock")
@@ -469,6 +485,7 @@ def product_snapshot_diff_of(old: DataFrame, new: DataFrame) -> DataFrame:
                            ["sku", "name", "description", "category", "price", "stock"])
 
 
+@job
 def order_constraint_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows breaking reference, not-null and uniqueness rules across orders,
     products and accounts, one row per distinct violation."""
@@ -512,6 +529,7 @@ SELECT DISTINCT * FROM (
 """
 
 
+@job
 def stock_level_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
     """A stock gauge per product: set to the catalog stock at ``created_at``,
     then decremented by each ordered quantity in (order_date, order_id, line)
@@ -546,6 +564,7 @@ WHERE l.order_date >= p.created_at
 """
 
 
+@job
 def revenue_leaderboard(spark: SparkSession, base_dir: str, start: int = 0, stop: int = 9) -> DataFrame:
     """Accounts at positions 0 to 9 by revenue within each country."""
     acc = (read_table(spark, base_dir, "user_accounts").select("user_id", "country", "revenue")
@@ -565,6 +584,7 @@ WHERE position BETWEEN 0 AND 9
 """
 
 
+@job
 def nearby_customers(spark: SparkSession, base_dir: str, center=(40.0, -74.0), meters: float = 500_000.0) -> DataFrame:
     """Customers within ``meters`` of ``center`` with their great-circle distance.
 
@@ -591,6 +611,7 @@ SELECT * FROM d WHERE distance_m <= 500000
 """
 
 
+@job
 def account_feature_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Min-max scaled age and z-scored revenue for every account.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import timeseries as ts
-from tessera.session import work_path
+from tessera.session import job, work_path
 from tessera.sources.tables import read_table, write_parquet
 
 UTC = dt.timezone.utc
@@ -33,6 +33,7 @@ REFRESH_FROM = dt.datetime(2026, 2, 20, tzinfo=UTC)
 REFRESH_TO = dt.datetime(2026, 3, 2, tzinfo=UTC)
 
 
+@job
 def stock_daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low, close, volume and bar count per symbol.
 

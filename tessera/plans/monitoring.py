@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics as m
+from tessera.session import job
 from tessera.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -29,6 +30,7 @@ def samples_of(spark: SparkSession, base_dir: str, metric: str) -> DataFrame:
     return m.distinct_samples(s)
 
 
+@job
 def http_request_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reset-aware per-second request rate per endpoint at five-minute steps."""
     s = samples_of(spark, base_dir, "http_requests_total").withColumn("endpoint", F.col("tags")["endpoint"])
@@ -60,6 +62,7 @@ SELECT t, tags['endpoint'] AS endpoint, sum(rate) AS rate, count(*) AS series FR
 """
 
 
+@job
 def latency_histogram_quantile(spark: SparkSession, base_dir: str, q: float = 0.95) -> DataFrame:
     """95th percentile latency per instance from bucket rates at five-minute steps."""
     s = samples_of(spark, base_dir, "http_request_duration_seconds_bucket").select(
@@ -104,6 +107,7 @@ def memory_selector(spark: SparkSession, base_dir: str) -> DataFrame:
              .filter(F.col("service").rlike(f"^(?:{SERVICE_SELECTOR})$")))
 
 
+@job
 def instant_metric_values(spark: SparkSession, base_dir: str, at: dt.datetime = INSTANT_AT) -> DataFrame:
     """Latest memory sample per matching series at ``at`` with a 5-minute lookback."""
     s = memory_selector(spark, base_dir).filter((F.col("ts") > F.lit(at - FIVE)) & (F.col("ts") <= F.lit(at)))
@@ -129,6 +133,7 @@ RANGE_START = dt.datetime(2026, 2, 14, tzinfo=UTC)
 RANGE_END = dt.datetime(2026, 2, 16, tzinfo=UTC)
 
 
+@job
 def range_metric_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The instant selector at every minute of a two-day range."""
     s = memory_selector(spark, base_dir).filter(
@@ -151,6 +156,7 @@ ORDER BY t, series, ts DESC
 """
 
 
+@job
 def memory_avg_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing 15-minute mean memory per series at 5-minute steps, then the
     largest series mean and the number of series per service."""
@@ -211,6 +217,7 @@ def threshold_alerts(spark: SparkSession, samples: DataFrame, rules: list[tuple]
                   .select("rule", "instance", "t", "value"))
 
 
+@job
 def metric_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Memory and CPU-rate alerts at five-minute steps over February."""
     s = read_table(spark, base_dir, "metric_samples").select("ts", "metric_name", "value", "tags")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.html_text import PAGE_PARTS_SCHEMA, parse_pages
+from tessera.session import job
 from tessera.sources.tables import read_table
 
 
+@job
 def page_link_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, visible text (scripts and styles dropped, whitespace collapsed)
     and absolute outgoing links of every stored page, with a link count and

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import timeseries as ts
 from tessera.operators.windows import latest_per_key, moving_average, period_change
-from tessera.session import work_path
+from tessera.session import job, work_path
 from tessera.sources.tables import read_table, write_parquet
 
 UTC = dt.timezone.utc
@@ -36,6 +36,7 @@ def readings(spark: SparkSession, base_dir: str, cols: list[str]) -> DataFrame:
     return r.withColumn("temperature", clean_temperature()) if "temperature" in cols else r
 
 
+@job
 def sensor_moving_average(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Mean temperature of each reading and the two readings before it,
     windowed per sensor and day with the previous day's last readings carried in."""
@@ -52,6 +53,7 @@ FROM (SELECT DISTINCT sensor_id, time, CASE WHEN temperature = -999.0 THEN NULL
 """
 
 
+@job
 def sensor_period_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean temperature per 15-minute bucket and its change from the previous bucket."""
     r = readings(spark, base_dir, ["temperature"])
@@ -74,6 +76,7 @@ FROM b
 """
 
 
+@job
 def latest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest reading of each sensor, values as stored."""
     r = read_table(spark, base_dir, "sensor_readings")
@@ -99,6 +102,7 @@ def hourly_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return grid.join(b, ["sensor_id", "bucket"], "left")
 
 
+@job
 def sensor_gapfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """All 672 hourly buckets per sensor with mean temperature and humidity."""
     return hourly_grid(spark, base_dir).select("sensor_id", "bucket", "avg_temp", "avg_humidity")
@@ -125,6 +129,7 @@ WITH r AS (
 SENSOR_GAPFILL_SQL = _GRID_SQL + "SELECT sensor_id, bucket, avg_temp, avg_humidity FROM grid"
 
 
+@job
 def sensor_gapfill_locf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly grid with empty hours carrying the last known mean forward."""
     g = hourly_grid(spark, base_dir).select("sensor_id", "bucket", "avg_temp")
@@ -142,6 +147,7 @@ FROM grid
 """
 
 
+@job
 def sensor_gapfill_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly grid with inner gaps linearly interpolated between known hours."""
     g = hourly_grid(spark, base_dir).select("sensor_id", "bucket", "avg_temp")
@@ -178,6 +184,7 @@ def five_minute_rollup(r: DataFrame) -> DataFrame:
                                 F.min(t).alias("temp_min"), F.max(t).alias("temp_max")])
 
 
+@job
 def sensor_downsample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly sensor buckets built from a stored 5-minute rollup."""
     fine = five_minute_rollup(readings(spark, base_dir, ["temperature"]))
@@ -210,6 +217,7 @@ def hourly_sensor_stats(r: DataFrame, start: dt.datetime | None, end: dt.datetim
     return out.withColumn("day", F.to_date("bucket"))
 
 
+@job
 def sensor_hourly_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = REFRESH_AS_OF) -> DataFrame:
     """Hourly sensor statistics kept as a stored aggregate partitioned by day.
 
@@ -243,6 +251,7 @@ GROUP BY 1, 2
 OUTAGE_MINUTES = 30
 
 
+@job
 def sensor_outage_report(spark: SparkSession, base_dir: str, minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """Gaps longer than ``minutes`` between consecutive distinct readings of
     each sensor: the last reading before the gap, the first after it, and

@@ -20,7 +20,7 @@ from tessera.operators import relational as rel
 from tessera.operators import changes as ch
 from tessera.operators import rollups
 from tessera.operators.windows import keep_last, running_count, sessionize
-from tessera.session import work_path
+from tessera.session import job, work_path
 from tessera.sources.tables import read_table, table_path, write_parquet
 
 EVENT_TYPES = ["page_view", "click", "add_to_cart", "purchase", "signup", "search", "error"]
@@ -49,6 +49,7 @@ def distinct_events(spark: SparkSession, base_dir: str, cols: list[str]) -> Data
     return read_table(spark, base_dir, "web_events").select(*cols).dropDuplicates(["event_id"])
 
 
+@job
 def event_type_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily counts of distinct events, one column per listed event type."""
     ev = distinct_events(spark, base_dir, ["event_date", "event_type"])
@@ -69,6 +70,7 @@ def referrer_host(c) -> F.Column:
     return F.lower(F.regexp_extract(c, r"://([^/]*)", 1))
 
 
+@job
 def top_referrers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` referrer hosts with most distinct events, with users and mean duration."""
     ev = distinct_events(spark, base_dir, ["referrer", "user_id", "duration_sec"]).filter(F.col("referrer").isNotNull())
@@ -93,6 +95,7 @@ SELECT * FROM (
 """
 
 
+@job
 def session_stats_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-session events and length, then averages and maxima per country.
 
@@ -128,6 +131,7 @@ GROUP BY cc.c
 """
 
 
+@job
 def event_user_sample(spark: SparkSession, base_dir: str, one_in: int = 10) -> DataFrame:
     """All events of a repeatable one-in-ten sample of users (by MD5 of the id)."""
     ev = read_table(spark, base_dir, "web_events").select("event_id", "user_id", "event_type", "event_time")
@@ -141,6 +145,7 @@ WHERE user_id IS NOT NULL
 """
 
 
+@job
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct users, sessions and events per day and country."""
     ev = read_table(spark, base_dir, "web_events").select("event_date", "country", "user_id", "session_id", "event_id")
@@ -156,6 +161,7 @@ FROM web_events GROUP BY 1, 2
 """
 
 
+@job
 def approx_daily_users(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per day and country.
 
@@ -168,6 +174,7 @@ def approx_daily_users(spark: SparkSession, base_dir: str, rsd: float = 0.02) ->
                                F.col("user_id"), "approx_users", rsd)
 
 
+@job
 def keep_last_events(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The newest ``n`` distinct events of every known user (a capped collection)."""
     ev = distinct_events(spark, base_dir, ["user_id", "event_time", "event_type"]).filter(F.col("user_id").isNotNull())
@@ -187,6 +194,7 @@ WHERE position <= 5
 SESSION_AS_OF = dt.datetime(2026, 2, 20, 0, 0, tzinfo=dt.timezone.utc)
 
 
+@job
 def session_ttl_expire(spark: SparkSession, base_dir: str, as_of: dt.datetime = SESSION_AS_OF,
                        ttl_minutes: int = 30) -> DataFrame:
     """Sessions alive at ``as_of`` under an idle expiry, with whole seconds left.
@@ -212,6 +220,7 @@ FROM l WHERE epoch_us(last_event) + 1800000000 > epoch_us(TIMESTAMPTZ '2026-02-2
 """
 
 
+@job
 def purchase_counter_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running purchase counter per country, one value per purchase.
 
@@ -275,6 +284,7 @@ def ingest_web_events(spark: SparkSession, raw_path: str, out_path: str) -> tupl
     return result.select(*[f.name for f in WEB_EVENT_SCHEMA.fields]), counts
 
 
+@job
 def web_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean, deduplicated event table written by :func:`ingest_web_events`."""
     clean, _ = ingest_web_events(spark, table_path(base_dir, "web_events"), work_path(spark, "web_event_ingest"))
@@ -348,6 +358,7 @@ def finish_hourly(spark: SparkSession, handle: dict) -> DataFrame:
         F.when(F.col("duration_n") > 0, F.col("duration_sum") / F.col("duration_n")).alias("avg_duration"))
 
 
+@job
 def hourly_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly event statistics per country and type as a stored, mergeable rollup.
 
@@ -403,6 +414,7 @@ def read_sketch_summary(summary: DataFrame) -> DataFrame:
                           F.hll_sketch_estimate("users_sketch").alias("approx_users"))
 
 
+@job
 def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily batches of events merged into a stored summary of exact sums and
     counts plus user sketches; approximate users are read from the sketches.
@@ -421,6 +433,7 @@ def event_rollup_sketch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_sketch_summary(stored)
 
 
+@job
 def web_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per day and country reaching each funnel step in order:
     a page view, then an add-to-cart after it, then a purchase after that.
@@ -473,6 +486,7 @@ FROM per GROUP BY 1, 2
 SESSION_GAP_SECONDS = 30 * 60
 
 
+@job
 def web_sessionize(spark: SparkSession, base_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions rebuilt from each known user's distinct events by an
     inactivity gap: start and end, events, distinct pages, the exit page

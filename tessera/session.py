@@ -66,6 +66,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job(fn):
+    """Mark a named job ``(spark, base_dir) -> DataFrame``.
+
+    Jobs compute calendar days and hours in UTC, so the session time zone is
+    set to UTC; the package is shipped to the Python workers once per
+    session when a shared work folder is configured.
+    """
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, base_dir: str, *args, **kwargs):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            checkpoint_root(spark)
+        except RuntimeError:
+            pass
+        else:
+            ship_package(spark)
+        return fn(spark, base_dir, *args, **kwargs)
+
+    return run
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
