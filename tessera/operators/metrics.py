@@ -131,20 +131,47 @@ def counter_series(events: DataFrame, labels: Sequence[str], ts: str, inc: Colum
 
 
 def gauge_series(events: DataFrame, labels: Sequence[str], ts: str, op: str, value: str,
-                 name: str = "gauge") -> DataFrame:
+                 name: str = "gauge", slice_col: Column | None = None) -> DataFrame:
     """A gauge: 'set' replaces the value, 'inc'/'dec' change it, in ``ts`` order.
 
     A running count of sets splits each series into segments; within a
     segment the value is the set value plus the running sum of later
-    changes (0 before any set).
+    changes (0 before any set). With ``slice_col`` (monotone in ``ts``) the
+    windows run per (series, slice), starting from the value the series had
+    at the end of its earlier slices (one summary row per series and slice).
     """
-    w = Window.partitionBy(*labels).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     is_set = F.col(op) == "set"
     signed = F.when(F.col(op) == "inc", F.col(value)).when(F.col(op) == "dec", -F.col(value)).otherwise(F.lit(0.0))
-    seg = events.withColumn("__seg", F.sum(is_set.cast("int")).over(w))
-    w2 = Window.partitionBy(*labels, "__seg").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    part = list(labels) if slice_col is None else [*labels, "__slice"]
+    ev = events if slice_col is None else events.withColumn("__slice", slice_col)
+    w = Window.partitionBy(*part).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    seg = ev.withColumn("__seg", F.sum(is_set.cast("int")).over(w))
+    w2 = Window.partitionBy(*part, "__seg").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     base = F.first(F.when(is_set, F.col(value)), ignorenulls=True).over(w2)
-    return (seg.withColumn(name, F.coalesce(base, F.lit(0.0)) + F.sum(signed).over(w2)).drop("__seg"))
+    if slice_col is None:
+        return seg.withColumn(name, F.coalesce(base, F.lit(0.0)) + F.sum(signed).over(w2)).drop("__seg")
+    # One row per (series, slice): its net change and, if it sets, its end value.
+    last_set = F.max_by(F.struct(F.col(value).alias("v"), F.col(ts).alias("t")), F.when(is_set, F.col(ts)))
+    summary = ev.groupBy(*labels, "__slice").agg(F.sum(signed).alias("__net"), last_set.alias("__ls"))
+    after_set = (ev.join(summary.select(*labels, "__slice", F.col("__ls.t").alias("__lt")), [*labels, "__slice"])
+                   .filter(F.col("__lt").isNotNull() & (F.col(ts) > F.col("__lt")))
+                   .groupBy(*labels, "__slice").agg(F.sum(signed).alias("__after")))
+    summary = (summary.join(after_set, [*labels, "__slice"], "left")
+                      .withColumn("__end_if_set", F.when(F.col("__ls").isNotNull(),
+                                                         F.col("__ls.v") + F.coalesce("__after", F.lit(0.0)))))
+    ws = Window.partitionBy(*labels).orderBy("__slice")
+    grp = F.sum(F.col("__ls").isNotNull().cast("int")).over(ws.rowsBetween(Window.unboundedPreceding, 0))
+    summary = summary.withColumn("__grp", grp)
+    wg = Window.partitionBy(*labels, "__grp").orderBy("__slice").rowsBetween(Window.unboundedPreceding, 0)
+    end_state = (F.coalesce(F.first("__end_if_set", ignorenulls=True).over(wg), F.lit(0.0))
+                 + F.sum(F.when(F.col("__ls").isNull(), F.col("__net")).otherwise(F.lit(0.0))).over(wg))
+    carry = (summary.withColumn("__end", end_state)
+                    .withColumn("__start", F.coalesce(F.lag("__end").over(ws), F.lit(0.0)))
+                    .select(*labels, "__slice", "__start"))
+    out = seg.join(carry, [*labels, "__slice"], "left")
+    value_col = F.when(F.col("__seg") > 0, base + F.sum(signed).over(w2)).otherwise(
+        F.col("__start") + F.sum(signed).over(w2))
+    return out.withColumn(name, value_col).drop("__seg", "__slice", "__start")
 
 
 def metric_summary(observations: DataFrame, labels: Sequence[str], value: str,

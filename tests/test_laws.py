@@ -136,3 +136,19 @@ def test_last_before_with_slices_equals_one_slice(spark, rows, width):
         prior = [(o2, v) for (k2, o2), v in uniq.items() if k2 == k and o2 < o and v is not None]
         want[(k, o)] = max(prior)[1] if prior else None
     assert one == want and many == want
+
+
+gauge_ops = st.lists(st.tuples(st.integers(0, 1), st.integers(0, 5 * 24 * 60),
+                               st.sampled_from(["set", "inc", "dec"]), st.integers(0, 9)), min_size=1, max_size=30)
+
+
+@LAW_SETTINGS
+@given(gauge_ops)
+def test_sliced_gauge_equals_plain(spark, rows):
+    uniq = {(g, mi): (op, v) for g, mi, op, v in rows}
+    data = [(g, T0 + dt.timedelta(minutes=mi), op, float(v)) for (g, mi), (op, v) in uniq.items()]
+    df = spark.createDataFrame(data, "g int, ts timestamp, op string, v double")
+    plain = {(r["g"], r["ts"]): r["x"] for r in m.gauge_series(df, ["g"], "ts", "op", "v", "x").collect()}
+    sliced = {(r["g"], r["ts"]): r["x"] for r in m.gauge_series(df, ["g"], "ts", "op", "v", "x",
+                                                                slice_col=F.to_date("ts")).collect()}
+    assert plain == sliced
