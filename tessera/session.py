@@ -3,13 +3,18 @@
 Jobs that must write an intermediate or result table (rollups, clean tables,
 round trips, lineage cuts in iterative graph jobs) write under the cluster's
 shared checkpoint folder, named by ``spark.checkpoint.dir``. The library
-never invents a machine-local folder: a cluster names its shared folder, and
-tests set one explicitly.
+never invents a machine-local folder: the session names its shared folder
+when it is built, with ``extra={"spark.checkpoint.dir": ...}`` or in its
+defaults.
 """
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +44,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raise if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "
@@ -49,18 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
@@ -70,48 +61,35 @@ def job(fn):
     """Mark a named job ``(spark, base_dir) -> DataFrame``.
 
     Jobs compute calendar days and hours in UTC, so the session time zone is
-    set to UTC; the package is shipped to the Python workers once per
-    session when a shared work folder is configured.
+    set to UTC. The package is shipped to the Python workers once per
+    application.
     """
-    import functools
-
     @functools.wraps(fn)
     def run(spark: SparkSession, base_dir: str, *args, **kwargs):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        try:
-            checkpoint_root(spark)
-        except RuntimeError:
-            pass
-        else:
-            ship_package(spark)
+        ship_package(spark)
         return fn(spark, base_dir, *args, **kwargs)
 
     return run
 
 
+_shipped: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    The package is zipped once per session into the shared work folder and
-    added with ``addPyFile``, the usual way to ship pure-Python code with a
-    job; a session that already shipped it is left alone.
+    The driver zips the package and hands it to ``addPyFile``, which serves it
+    to the executors; no shared folder is involved. An application that
+    already shipped it is left alone.
     """
-    import os
-    import zipfile
-    if spark.conf.get("tessera.shipped", "false") == "true":
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise ValueError("ship_package needs the work folder on a mounted file system")
-    os.makedirs(local, exist_ok=True)
-    zpath = os.path.join(local, "tessera.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(zpath)
-    spark.conf.set("tessera.shipped", "true")
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tessera-package-")).resolve() / "tessera.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+    _shipped.add(application)

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.session import build_session, ensure_checkpoint_dir
+from tessera.session import build_session
 
 TABLES = ["web_events", "app_logs", "metric_samples", "sensor_readings", "stock_bars", "order_docs",
           "product_catalog", "graph_nodes", "graph_edges", "messages", "user_accounts",
@@ -30,8 +30,8 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="tessera-tests",
-                            extra={"spark.driver.memory": "8g"})
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="tessera-ckpt-"))
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tessera-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
