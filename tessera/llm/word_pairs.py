@@ -26,8 +26,8 @@ from tessera.llm.common import corpus_job, documents
 VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
-#: Encoded chunks of text a worker remembers before it starts anew.
-REMEMBERED = 300_000
+#: Words, and stretches of text, whose ids a worker remembers before it starts anew.
+REMEMBERED = 600_000
 NO_MERGE = 1 << 62
 
 
@@ -39,10 +39,10 @@ def byte_letters() -> list[str]:
 
 
 class PairTree:
-    """Minimum tree over the merges of adjacent symbols, one leaf per symbol."""
+    """Minimum tree over the merges of adjacent symbols, one leaf per pair."""
 
     def __init__(self, merges: list[int]):
-        self.size = 1 << (len(merges) - 1).bit_length()
+        self.size = 1 << len(merges).bit_length()
         self.nodes = [NO_MERGE] * self.size + merges + [NO_MERGE] * (self.size - len(merges))
         for i in range(self.size - 1, 0, -1):
             self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
@@ -70,11 +70,13 @@ class WordPairs:
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        #: Ranks in the upper bits, so that a position can be added below.
+        self.ranks = {(self.ids[a], self.ids[b]): rank << 40 for rank, (a, b) in enumerate(pairs)}
         self.merged = [self.ids[a + b] for a, b in pairs]
         letters = byte_letters()
         self.letter_ids = [self.ids[c] for c in letters]
         self.last_ids = [self.ids[c + WORD_END] for c in letters]
+        self.words: dict[str, bytes] = {}
         self.chunks: dict[bytes, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -84,43 +86,44 @@ class WordPairs:
         if n == 1:
             return symbols
 
-        def leaf(i: int, j: int) -> int:
-            """The merge of the symbols at i and j: lower ranks first, then positions."""
-            rank = self.ranks.get((symbols[i], symbols[j])) if j < n else None
-            return NO_MERGE if rank is None else (rank << 40) + i
-
+        rank_of = self.ranks.get
         after, before = [*range(1, n + 1)], [*range(-1, n)]
-        tree = PairTree([leaf(i, i + 1) for i in range(n)])
-        while (best := tree.nodes[1]) != NO_MERGE:
+        tree = PairTree([rank_of(pair, NO_MERGE) + i for i, pair in enumerate(zip(symbols, symbols[1:]))])
+        symbols.append(-1)
+        while (best := tree.nodes[1]) < NO_MERGE:
             rank, i = best >> 40, best & ((1 << 40) - 1)
             gone = after[i]
             symbols[i], symbols[gone] = self.merged[rank], -1
             after[i] = after[gone]
             before[after[gone]] = i
-            tree.update(gone, NO_MERGE)
-            tree.update(i, leaf(i, after[i]))
-            if before[i] >= 0:
-                tree.update(before[i], leaf(before[i], i))
+            if gone < n - 1:
+                tree.update(gone, NO_MERGE)
+            tree.update(i, rank_of((symbols[i], symbols[after[i]]), NO_MERGE) + i)
+            if (left := before[i]) >= 0:
+                tree.update(left, rank_of((symbols[left], symbols[i]), NO_MERGE) + left)
         return [s for s in symbols if s >= 0]
 
     def encode_chunk(self, chunk: bytes) -> bytes:
         """The ids of a stretch of text without ASCII white space, as 32-bit integers."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.specials.split(chunk.decode()):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(np.int32(self.special[part]).tobytes())
                 continue
             # One letter at a time: a capital sigma has one small form here, also at a word's end.
             small = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in PIECES.findall(small):
-                ids += self.merge(word.encode())
-        return np.array(ids, np.int32).tobytes()
+                if word not in self.words:
+                    self.words[word] = np.array(self.merge(word.encode()), np.int32).tobytes()
+                ids.append(self.words[word])
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text. White space always parts words, so stretches between it are remembered."""
         chunks, known = text.encode().split(), self.chunks
-        if len(known) > REMEMBERED:
-            known.clear()
+        for remembered in (known, self.words):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         for chunk in chunks:
             if chunk not in known:
                 known[chunk] = self.encode_chunk(chunk)
