@@ -27,4 +27,5 @@ def test_without_labels_everything_is_unknown(spark):
 
 def test_whole_text_counts():
     text = "ab " * 500_000
-    assert language.subword_counts(text).sum() == 3 * len(text)
+    letters = len(text) + 1  # a space before the first word and after the last
+    assert language.subword_counts(text).sum(dtype=float) == (letters - 1) + (letters - 2) + (letters - 3)
