@@ -62,7 +62,8 @@ def number_within(df: DataFrame, keys: list[str], name: str, spread: int = 256)
     A group is spread over ``spread`` slices by a hash of the whole row. Rows
     are numbered inside their slice, and each slice starts where the one
     before it ends, so a group of any size is numbered by many tasks. Equal
-    rows are interchangeable. ``df`` is read twice: pass a stored table.
+    rows are interchangeable, and keys must not be null. ``df`` is read twice:
+    pass a stored table.
     """
     ordered = [F.col(c) for c in df.columns]
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*ordered), F.lit(spread)).cast("int"))
