@@ -9,6 +9,9 @@ directory.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from tessera.llm.common import stored
 
 #: Least cosine between a notice and a statement.
 SIMILARITY = 0.5
-#: Lines that may state a licence.
-NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|redistribution and use"
+#: Lines with one of these may state a licence.
+NOTICE_WORDS = ["license", "licence", "copyright", "spdx", "permission is hereby", "redistribution and use"]
 #: Names of files that state the licence of their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
@@ -45,10 +48,19 @@ STATEMENTS = [
 ]
 
 
+def speaks_of_licensing(text: Column) -> Column:
+    small = F.lower(text)
+    return reduce(or_, (F.contains(small, F.lit(word)) for word in NOTICE_WORDS))
+
+
+def notice_lines(text: Column) -> Column:
+    """The lines that may state a licence. Only texts that have any are split."""
+    return F.when(speaks_of_licensing(text), F.filter(F.split(text, "\n"), speaks_of_licensing))
+
+
 def notice(path: Column, text: Column) -> Column:
     """The part of a file that may state its licence; empty where nothing does."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_LINE))
-    return F.coalesce(F.when(path.rlike(LICENSE_FILE), text).otherwise(F.array_join(lines, "\n")), F.lit(""))
+    return F.coalesce(F.when(path.rlike(LICENSE_FILE), text).otherwise(F.array_join(notice_lines(text), "\n")), F.lit(""))
 
 
 def terms(text: Column) -> Column:
