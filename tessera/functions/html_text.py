@@ -14,7 +14,7 @@ from urllib.parse import urljoin
 
 import pyarrow as pa
 
-SKIP_TAGS = {"script", "style", "noscript", "template", "head"}
+SKIP_TAGS = {"script", "style", "noscript", "template"}
 BREAK_TAGS = {"p", "div", "br", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "section", "article", "nav"}
 
 PAGE_PARTS_SCHEMA = "page_id bigint, url string, title string, text string, links array<string>"
@@ -40,7 +40,10 @@ class _PageParser(HTMLParser):
         if tag == "a":
             href = dict(attrs).get("href")
             if href and not href.startswith(("#", "javascript:", "mailto:")):
-                self.links.append(urljoin(self.base, href.strip()))
+                try:
+                    self.links.append(urljoin(self.base, href.strip()))
+                except ValueError:  # a malformed address is no link; the page goes on
+                    pass
 
     def handle_endtag(self, tag):
         if tag in SKIP_TAGS and self._skip:
@@ -69,7 +72,7 @@ def page_parts(html: str | None, url: str | None) -> tuple[str | None, str | Non
     try:
         p.feed(html)
         p.close()
-    except Exception:
+    except AssertionError:  # the parser's answer to a broken declaration
         pass
     title = _squash("".join(p.title_parts)) or None
     return title, _squash("".join(p.text_parts)), p.links

@@ -53,10 +53,13 @@ def explode_steps(samples: DataFrame, window: dt.timedelta, step: dt.timedelta,
 
 def latest_in_window(samples: DataFrame, keys: Sequence[str], window: dt.timedelta, step: dt.timedelta,
                      start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Per series and step, the latest sample in ``(t - window, t]`` (instant selector)."""
+    """Per series and step, the latest sample in ``(t - window, t]`` (instant selector).
+
+    Of samples with the same time the largest value counts.
+    """
     e = explode_steps(samples, window, step, start, end)
     return (e.groupBy("t", "series", *keys)
-             .agg(F.max_by(F.struct("ts", "value"), "ts").alias("s"))
+             .agg(F.max(F.struct("ts", "value")).alias("s"))
              .select("t", "series", *keys, F.col("s.ts").alias("ts"), F.col("s.value").alias("value")))
 
 

@@ -338,7 +338,7 @@ def delivered_orders_view(spark: SparkSession, base_dir: str, buckets: int = 16)
              .select("customer_id", "order_id", "order_date", "total",
                      F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("item_count")))
     path = materialize_view(view, work_path(spark, "delivered_orders_view"), "customer_id", buckets)
-    return spark.read.parquet(path).select("customer_id", "order_id", "order_date", "total", "item_count")
+    return spark.read.schema(view.schema).parquet(path).select(*view.columns)
 
 
 def materialize_view(df: DataFrame, path: str, key: str, buckets: int) -> str:
@@ -531,9 +531,9 @@ SELECT DISTINCT * FROM (
 
 @job
 def stock_level_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A stock gauge per product: set to the catalog stock at ``created_at``,
-    then decremented by each ordered quantity in (order_date, order_id, line)
-    order. Items of unknown products are ignored.
+    """A stock gauge per product: from 0, decremented by each ordered quantity in
+    (order_date, order_id, line) order, and set to the catalog stock at
+    ``created_at``, whatever it held before. Items of unknown products are ignored.
 
     The running sum is computed per (product, hour) and offset by the totals
     of the product's earlier hours, so a best-selling product is spread over
@@ -542,12 +542,13 @@ def stock_level_gauge(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = read_table(spark, base_dir, "product_catalog").select("product_id", "stock", "created_at")
     lines = order_lines(read_table(spark, base_dir, "order_docs").select("order_id", "order_date", "items"),
                         keep=["order_date"])
-    known = lines.join(cat, "product_id", "inner").filter(F.col("order_date") >= F.col("created_at"))
-    run = running_count(known.select("product_id", "order_id", "line", "order_date", "stock", "quantity"),
-                        F.col("product_id"), ["order_date", "order_id", "line"], F.date_trunc("hour", "order_date"),
+    is_set = F.coalesce(F.col("order_date") >= F.col("created_at"), F.lit(False))
+    known = lines.join(cat, "product_id", "inner").withColumn("is_set", is_set)
+    run = running_count(known.select("product_id", "order_id", "line", "order_date", "stock", "quantity", "is_set"),
+                        F.struct("product_id", "is_set"), ["order_date", "order_id", "line"], F.date_trunc("hour", "order_date"),
                         name="used", weight=F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)))
     return run.select("product_id", "order_id", "line", "order_date",
-                      (F.col("stock").cast("bigint") - F.col("used")).alias("level"))
+                      (F.when(F.col("is_set"), F.col("stock").cast("bigint")).otherwise(0) - F.col("used")).alias("level"))
 
 
 STOCK_LEVEL_GAUGE_SQL = """
@@ -556,11 +557,10 @@ WITH l AS (
   FROM order_docs o
 )
 SELECT l.it.product_id AS product_id, l.order_id, CAST(l.line AS INTEGER) AS line, l.order_date,
-       CAST(p.stock AS BIGINT) - sum(coalesce(l.it.quantity, 0)) OVER (
-         PARTITION BY l.it.product_id ORDER BY l.order_date, l.order_id, l.line
+       CASE WHEN l.order_date >= p.created_at THEN CAST(p.stock AS BIGINT) ELSE 0 END - sum(coalesce(l.it.quantity, 0)) OVER (
+         PARTITION BY l.it.product_id, coalesce(l.order_date >= p.created_at, false) ORDER BY l.order_date, l.order_id, l.line
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
 FROM l JOIN product_catalog p ON l.it.product_id = p.product_id
-WHERE l.order_date >= p.created_at
 """
 
 

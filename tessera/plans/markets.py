@@ -37,15 +37,14 @@ REFRESH_TO = dt.datetime(2026, 3, 2, tzinfo=UTC)
 def stock_daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open, high, low, close, volume and bar count per symbol.
 
-    Stored partitioned by day: first built from the bars before the refresh
-    window, then the window's days are recomputed once the later bars have
-    arrived. Days outside the window are not rewritten.
+    Stored partitioned by day: built from all bars, then the refresh window's
+    days are recomputed. Days outside the window are not rewritten.
     """
     bars = (read_table(spark, base_dir, "stock_bars").dropDuplicates(["symbol", "time"]))
     path = work_path(spark, "stock_daily")
-    write_parquet(daily_bars(bars.filter(F.col("time") < F.lit(REFRESH_FROM))), path, partition_by=["day"])
+    write_parquet(daily_bars(bars), path, partition_by=["day"])
     refresh_daily_bars(spark, bars, path, REFRESH_FROM, REFRESH_TO)
-    return spark.read.parquet(path).select("symbol", "bucket", "open", "high", "low", "close",
+    return spark.read.schema(daily_bars(bars).schema).parquet(path).select("symbol", "bucket", "open", "high", "low", "close",
                                            "total_volume", "bars")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.timeseries import _ORIGIN_US
 from tessera.streaming.messages import previous_version, write_batch
@@ -38,9 +39,24 @@ def running_aggregate(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Col
     return stream.groupBy(*keys).agg(*aggs)
 
 
-def dedupe_stream(stream: DataFrame, id_cols: Sequence[str], ts: str, lateness: str) -> DataFrame:
-    """Drop redelivered records (same ids) arriving within ``lateness`` of each other."""
-    return stream.withWatermark(ts, lateness).dropDuplicatesWithinWatermark(list(id_cols))
+def first_deliveries(batch: DataFrame, batch_id: int, root: str, ids: Sequence[str], ts: str) -> DataFrame:
+    """The records of a micro-batch that no earlier batch delivered, one per id.
+
+    Copies of a record are identical, ``ts`` included, so delivered ids are
+    kept by the day of ``ts`` under ``root`` and a batch is compared with its
+    own days only, however late it comes. A replayed batch sees the same
+    earlier batches and gives the same records.
+    """
+    spark = batch.sparkSession
+    dated = batch.dropDuplicates(list(ids)).withColumn("delivered_day", F.coalesce(F.to_date(ts), F.lit("1970-01-01").cast("date")))
+    days = [r[0] for r in dated.select("delivered_day").distinct().collect()]
+    schema = T.StructType([*dated.select(*ids, "delivered_day").schema.fields, T.StructField("batch", T.LongType())])
+    write_batch(dated.select(*ids, "delivered_day").limit(0), root, -1, ["delivered_day"])  # so that the first batch finds a table
+    delivered = (spark.read.schema(schema).parquet(root)
+                 .where((F.col("batch") < batch_id) & F.col("delivered_day").isin(days)).select(*ids))
+    fresh = dated.join(delivered, list(ids), "left_anti")
+    write_batch(fresh.select(*ids, "delivered_day"), root, batch_id, ["delivered_day"])
+    return fresh.drop("delivered_day")
 
 
 def last_value_stream(stream: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -47,3 +47,19 @@ def test_classifier_beats_nearest_class_mean_bar(spark, sf_dir):
     acc = np.mean([p["predicted"] == truth[p["vec_id"]] for p in scored])
     assert acc >= 0.9 * ncm_acc
     assert all(0.0 <= p["probability"] <= 1.0 for p in pred)
+
+
+def test_broken_pages_keep_their_text_and_links():
+    from tessera.functions.html_text import page_parts
+    # Made-up pages: a head that never ends, and an address that cannot be parsed.
+    assert page_parts("<head><title>T</title><body><p>Text</p>", "http://a.test/") == ("T", "Text", [])
+    html = '<a href="http://[bad">x</a> <a href="/good">y</a> end'
+    assert page_parts(html, "http://a.test/") == (None, "x y end", ["http://a.test/good"])
+
+
+def test_every_held_out_vector_gets_a_label(spark, odd_dir):
+    from tessera.plans import learning
+    ids = [r[0] for r in spark.read.parquet(f"{odd_dir}/embeddings.parquet").select("vec_id").collect()]
+    found = learning.embedding_label_classifier(spark, odd_dir).collect()
+    assert sorted(r.vec_id for r in found) == sorted(i for i in ids if i is not None and i % 5 == 0)
+    assert all(r.predicted is not None and 0 < r.probability <= 1 for r in found)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of_spark
 from tessera.plans import messaging
@@ -50,3 +51,17 @@ def test_keyed_upsert_sink_replay_and_bucket_rewrites(spark, tmp_path):
     versions = {r["bucket"]: r["version"] for r in spark.read.parquet(str(tmp_path / "state/manifest/batch=1")).collect()}
     touched = {b for b, ver in versions.items() if ver == 1}
     assert 1 <= len(touched) <= 2 and len(versions) >= len(touched)
+
+
+@pytest.mark.parametrize("job", [messaging.user_event_running_counts, messaging.sensor_stream_alerts])
+def test_late_halves_and_folders_lose_no_record(spark, sf_dir, tmp_path, job):
+    """Newer records first, then the older ones, from a table that is a folder of part files."""
+    whole = rows_of_spark(job(spark, sf_dir))
+    table = spark.read.parquet(f"{sf_dir}/messages.parquet")
+    middle = table.selectExpr("percentile(unix_micros(publish_time), 0.5) AS m").first().m
+    newer = F.unix_micros("publish_time") >= middle
+    folder, root = tmp_path / "data", str(tmp_path / "work")
+    table.where(newer).write.parquet(f"{folder}/messages.parquet")
+    job(spark, str(folder), root=root)
+    table.where(~newer).write.mode("append").parquet(f"{folder}/messages.parquet")
+    assert_same_rows(rows_of_spark(job(spark, str(folder), root=root)), whole, job.__name__)
