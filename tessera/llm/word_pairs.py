@@ -42,20 +42,23 @@ class PairTree:
     """Minimum tree over the merges of adjacent symbols, one leaf per pair."""
 
     def __init__(self, merges: list[int]):
-        self.size = 1 << len(merges).bit_length()
-        self.nodes = [NO_MERGE] * self.size + merges + [NO_MERGE] * (self.size - len(merges))
+        self.size = 1 << (len(merges) - 1).bit_length()
+        self.nodes = nodes = [NO_MERGE] * self.size + merges + [NO_MERGE] * (self.size - len(merges))
         for i in range(self.size - 1, 0, -1):
-            self.nodes[i] = min(self.nodes[2 * i], self.nodes[2 * i + 1])
+            a, b = nodes[2 * i], nodes[2 * i + 1]
+            nodes[i] = a if a < b else b
 
     def update(self, leaf: int, merge: int) -> None:
         nodes, i = self.nodes, leaf + self.size
         nodes[i] = merge
         while i > 1:
+            other = nodes[i ^ 1]
+            if other < merge:
+                merge = other
             i >>= 1
-            least = min(nodes[2 * i], nodes[2 * i + 1])
-            if nodes[i] == least:
+            if nodes[i] == merge:
                 break
-            nodes[i] = least
+            nodes[i] = merge
 
 
 class WordPairs:
