@@ -57,6 +57,29 @@ def conditional_insert(table: DataFrame, candidates: DataFrame, keys: Sequence[s
                       .select(*keys, seq, ((F.col(seq) == F.col("__first")) & F.col("__present").isNull()).alias("applied")))
 
 
+def compare_and_set(table: DataFrame, candidates: DataFrame, key: str, seq: str,
+                    column: str) -> tuple[DataFrame, DataFrame]:
+    """Set ``column`` only where it still has its value in ``table``.
+
+    Candidates are tried in order of ``seq``. They apply up to the first one
+    that brings another value; after it no expectation holds. So that first
+    one, found by an aggregation, decides all outcomes of a key. Returns
+    ``(key, seq, outcome, <column>_after)`` per candidate and the changed table.
+    """
+    current = table.select(key, F.col(column).alias("__expected"), F.lit(True).alias("__known"))
+    tried = candidates.select(key, seq, column).join(current, key, "left")
+    differs = ~F.col(column).eqNullSafe(F.col("__expected"))
+    changed = (tried.filter(F.col("__known") & differs).groupBy(key)
+               .agg(F.min(F.struct(seq, column)).alias("__first")))
+    applies = F.col("__first").isNull() | (F.col(seq) <= F.col("__first")[seq])
+    outcome = (F.when(F.col("__known").isNull(), "no_account").when(applies, "applied").otherwise("value_changed"))
+    after = F.when(F.col("__known"), F.when(applies, F.col(column)).otherwise(F.col("__first")[column]))
+    outcomes = (tried.join(changed, key, "left")
+                .select(key, seq, outcome.alias("outcome"), after.alias(f"{column}_after")))
+    new_value = F.when(F.col("__first").isNull(), F.col(column)).otherwise(F.col("__first")[column])
+    return outcomes, table.join(changed, key, "left").withColumn(column, new_value).select(*table.columns)
+
+
 def apply_counters(table: DataFrame, deltas: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add signed deltas to counters; a new key starts at 0 (union, then one sum)."""
     base = table.select(*keys, F.coalesce(F.col(value), F.lit(0)).alias(value))

@@ -181,6 +181,7 @@ def metric_summary(observations: DataFrame, labels: Sequence[str], value: str,
                    quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Count, sum and exact quantiles of observations per label set."""
     v = F.col(value)
-    return observations.groupBy(*labels).agg(
-        F.count(v).alias("count"), F.sum(v).alias("sum"),
-        *[F.percentile(v, q).alias(f"q{int(q * 1000):03d}") for q in quantiles])
+    per_label = observations.groupBy(*labels).agg(
+        F.count(v).alias("count"), F.sum(v).alias("sum"), F.percentile(v, list(quantiles)).alias("__q"))
+    return per_label.select(*labels, "count", "sum",
+                            *[F.col("__q")[i].alias(f"q{int(q * 1000):03d}") for i, q in enumerate(quantiles)])

@@ -134,11 +134,11 @@ def left_join(df: DataFrame, right: DataFrame, on) -> DataFrame:
     return df.join(right, on=on, how="left")
 
 
-def enrich(df: DataFrame, dimensions: Iterable[tuple[DataFrame, object]]) -> DataFrame:
-    """Join a fact table to several dimension tables in turn (inner joins)."""
+def enrich(df: DataFrame, dimensions: Iterable[tuple[DataFrame, object]], how: str = "inner") -> DataFrame:
+    """Join a fact table to several dimension tables in turn; ``how="left"`` keeps facts without a match."""
     out = df
     for dim, on in dimensions:
-        out = out.join(dim, on=on, how="inner")
+        out = out.join(dim, on=on, how=how)
     return out
 
 

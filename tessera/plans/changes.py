@@ -8,7 +8,7 @@ Change rows that share (user_id, seq) are redeliveries and count once; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.common import norm_lower
@@ -248,6 +248,70 @@ WHERE rn = 1 AND lower(trim(op)) <> 'delete'
 """
 
 
+@job
+def account_email_compare_and_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The outcome of every e-mail change that applies only where the account still has the e-mail the writer expected.
+
+    Writers expect the e-mail of the snapshot. The accounts are written with their new e-mails.
+    """
+    snapshot = accounts(spark, base_dir)
+    candidates = change_feed(spark, base_dir).filter((F.col("op") == "update") & F.array_contains("changed_cols", "email"))
+    outcomes, changed = ch.compare_and_set(snapshot, candidates, "user_id", "seq", "email")
+    write_parquet(changed, work_path(spark, "accounts_with_new_emails"))
+    return outcomes
+
+
+ACCOUNT_EMAIL_COMPARE_AND_SET_SQL = """
+WITH c AS (SELECT DISTINCT ON (user_id, seq) user_id, seq, email FROM account_changes
+           WHERE lower(trim(op)) = 'update' AND list_contains(changed_cols, 'email')),
+j AS (SELECT c.*, a.user_id IS NOT NULL AS known, a.email AS expected,
+             count(*) FILTER (WHERE c.email IS DISTINCT FROM a.email) OVER earlier AS others
+      FROM c LEFT JOIN user_accounts a USING (user_id)
+      WINDOW earlier AS (PARTITION BY c.user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+o AS (SELECT *, CASE WHEN NOT known THEN 'no_account' WHEN others = 0 THEN 'applied' ELSE 'value_changed' END AS outcome FROM j)
+SELECT user_id, seq, outcome,
+       CASE outcome WHEN 'applied' THEN email WHEN 'value_changed' THEN
+         (SELECT arg_min(struct_pack(e := p.email), p.seq).e FROM o p
+          WHERE p.user_id = o.user_id AND p.email IS DISTINCT FROM p.expected) END AS email_after
+FROM o
+"""
+
+
+def account_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every account, with the time span in which it held.
+
+    The snapshot row comes before all changes. A version's columns are each the
+    last value set up to it: the snapshot, an insert and a replace set all of
+    them, an update those it lists. Updates and deletes of an absent account do
+    nothing. The history of one account is sorted in one task, which spills to
+    disk if it is long.
+    """
+    columns = ["user_id", "seq", "op", "changed_cols", "changed_at", *VALUE_COLS]
+    steps = changes.select(*columns).unionByName(
+        snapshot.select("user_id", F.lit("insert").alias("op"), F.col("updated_at").alias("changed_at"), *VALUE_COLS),
+        allowMissingColumns=True)
+    by_seq = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("seq"))
+    so_far = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_seq.rowsBetween(Window.unboundedPreceding, -1)
+
+    sets_all = F.col("op").isin("insert", "replace")
+    reset = F.when(sets_all | (F.col("op") == "delete"), F.col("op"))
+    present = F.coalesce(F.last(reset, ignorenulls=True).over(earlier) != "delete", F.lit(False))
+    values = {c: F.last(F.when(sets_all | F.array_contains("changed_cols", c), F.struct(c)), ignorenulls=True)
+              .over(so_far)[c] for c in VALUE_COLS}
+    applied = steps.withColumns({"applied": sets_all | present} | values).filter("applied")
+    return (applied.withColumn("valid_to", F.lead("changed_at").over(by_seq))
+            .filter("op != 'delete'")
+            .select("user_id", F.row_number().over(by_seq).alias("version"), *VALUE_COLS,
+                    F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+@job
+def account_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full history of every account from the snapshot and its change feed."""
+    return account_versions(accounts(spark, base_dir), change_feed(spark, base_dir))
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "account_change_apply",
@@ -257,4 +321,6 @@ QUERIES = (
     "account_erasure",
     "revenue_counter_apply",
     "signed_row_collapse",
+    "account_email_compare_and_set",
+    "account_version_history",
 )

@@ -649,6 +649,39 @@ FROM user_accounts, s
 """
 
 
+@job
+def sales_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ordered line with its customer account, catalog product and revenue, written as a table.
+
+    Lines without an account or a product stay, with nulls in the columns taken from it.
+    """
+    orders = (read_table(spark, base_dir, "order_docs")
+              .withColumn("ship_country", F.col("shipping_address.country")))
+    lines = orders.select("order_id", "order_date", "customer_id", "ship_country", F.posexplode("items").alias("pos", "item"))
+    accounts = read_table(spark, base_dir, "user_accounts").select(
+        F.col("user_id").alias("customer_id"), norm_upper("country").alias("account_country"))
+    products = read_table(spark, base_dir, "product_catalog").select(
+        "product_id", norm_lower("category").alias("category"), F.col("price").alias("list_price"))
+    facts = (rel.enrich(lines.filter("item IS NOT NULL").withColumn("product_id", F.col("item.product_id")),
+                        [(accounts, "customer_id"), (products, "product_id")], how="left")
+             .select("order_id", (F.col("pos") + 1).alias("line"), "order_date", "customer_id", "account_country",
+                     "ship_country", "product_id", "category", "list_price", "item.quantity", "item.price",
+                     (F.col("item.price") * F.col("item.quantity")).alias("revenue")))
+    path = write_parquet(facts, work_path(spark, "sales_facts"))
+    return spark.read.schema(facts.schema).parquet(path)
+
+
+SALES_FACT_TABLE_SQL = """
+WITH l AS (SELECT *, unnest(items) AS i, generate_subscripts(items, 1) AS line FROM order_docs)
+SELECT order_id, CAST(line AS INT) AS line, order_date, customer_id, upper(trim(a.country)) AS account_country,
+       l.shipping_address.country AS ship_country, l.i.product_id AS product_id, lower(trim(p.category)) AS category,
+       p.price AS list_price, l.i.quantity AS quantity, l.i.price AS price, l.i.price * l.i.quantity AS revenue
+FROM l LEFT JOIN user_accounts a ON a.user_id = l.customer_id
+       LEFT JOIN product_catalog p ON p.product_id = l.i.product_id
+WHERE l.i IS NOT NULL
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "order_revenue_by_category",
@@ -672,4 +705,5 @@ QUERIES = (
     "revenue_leaderboard",
     "nearby_customers",
     "account_feature_scaling",
+    "sales_fact_table",
 )

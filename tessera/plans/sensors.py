@@ -9,7 +9,10 @@ Repeated (sensor_id, time) rows are copies and count once; the error code
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,6 +276,58 @@ FROM g WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) /
 """
 
 
+DAY_SECONDS = 86_400
+#: Weight of the common daily curve in a sensor's own fit, in readings.
+COMMON_WEIGHT = 0.1
+
+
+def daily_terms(time: F.Column) -> list[F.Column]:
+    """A constant and the sine and cosine of the time of day."""
+    angle = F.pmod(F.unix_micros(time), F.lit(DAY_SECONDS * 1_000_000)) * (2 * math.pi / DAY_SECONDS / 1e6)
+    return [F.lit(1.0), F.sin(angle), F.cos(angle)]
+
+
+def estimate_temperatures(readings: DataFrame, training: F.Column) -> DataFrame:
+    """``(sensor_id, time, estimate)`` of the readings outside ``training``, by least squares.
+
+    Each sensor gets a daily curve from sums over its training readings. It is
+    pulled lightly towards the curve of all sensors, so that a sensor with few
+    or no training readings has a sound estimate too. One row of sums per
+    sensor leaves the map side, and the driver sees only the sums over all.
+    """
+    terms = daily_terms(F.col("time"))
+    products = [F.sum(a * b) for a in terms for b in terms]
+    targets = [F.sum(a * F.col("temperature")) for a in terms]
+    sums = (readings.filter(training).groupBy("sensor_id")
+            .agg(F.array(*products).alias("products"), F.array(*targets).alias("targets")))
+
+    totals = sums.agg(*[F.sum(F.col("products")[i]) for i in range(9)], *[F.sum(F.col("targets")[i]) for i in range(3)])
+    total = np.array([v or 0.0 for v in totals.first()])
+    common = np.linalg.lstsq(total[:9].reshape(3, 3), total[9:], rcond=None)[0]
+
+    @F.pandas_udf("array<double>")
+    def curve(products: pd.Series, targets: pd.Series) -> pd.Series:
+        left = np.stack(products).reshape(-1, 3, 3) + COMMON_WEIGHT * np.eye(3)
+        right = np.stack(targets) + COMMON_WEIGHT * common
+        return pd.Series(list(np.linalg.solve(left, right[..., None])[..., 0]))
+
+    curves = sums.select("sensor_id", curve("products", "targets").alias("own"))
+    weights = F.coalesce("own", F.array(*[F.lit(float(c)) for c in common]))
+    estimate = sum(weights[i] * term for i, term in enumerate(terms))
+    return (readings.filter(~training).join(curves, "sensor_id", "left")
+            .select("sensor_id", "time", estimate.alias("estimate")))
+
+
+@job
+def sensor_temperature_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimates of missing temperatures, and of every fifth second's readings, which are held out to judge the fit."""
+    readings = (read_table(spark, base_dir, "sensor_readings").select("sensor_id", "time", "temperature")
+                .dropDuplicates(["sensor_id", "time"]))
+    measured = F.col("temperature")
+    known = F.coalesce((F.abs(measured) < float("inf")) & (measured != -999.0), F.lit(False))
+    return estimate_temperatures(readings, known & (F.unix_seconds("time") % 5 != 0))
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "sensor_moving_average",
@@ -284,4 +339,5 @@ QUERIES = (
     "sensor_downsample",
     "sensor_hourly_refresh",
     "sensor_outage_report",
+    "sensor_temperature_estimate",
 )

@@ -19,6 +19,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
 from tessera.operators import changes as ch
 from tessera.operators import rollups
+from tessera.operators.metrics import metric_summary
 from tessera.operators.windows import keep_last, running_count, sessionize
 from tessera.session import job, work_path
 from tessera.sources.tables import read_table, table_path, write_parquet
@@ -523,6 +524,73 @@ FROM s GROUP BY 1, 2
 """
 
 
+@job
+def page_time_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time spent per page and device type: observations, total seconds and exact quantiles.
+
+    A page is its URL without query and fragment. Missing and negative
+    durations are no observations.
+    """
+    ev = (distinct_events(spark, base_dir, ["page_url", "device_type", "duration_sec"])
+          .filter("duration_sec >= 0")
+          .withColumn("page", F.regexp_extract("page_url", "^[^?#]*", 0)))
+    return metric_summary(ev, ["page", "device_type"], "duration_sec").select(
+        "page", "device_type", F.col("count").alias("observations"), F.col("sum").alias("total_sec"),
+        F.col("q500").alias("p50"), F.col("q900").alias("p90"), F.col("q990").alias("p99"))
+
+
+PAGE_TIME_SUMMARY_SQL = """
+SELECT regexp_extract(page_url, '^[^?#]*') AS page, device_type, count(*) AS observations,
+       CAST(sum(duration_sec) AS BIGINT) AS total_sec, quantile_cont(duration_sec, 0.5) AS p50,
+       quantile_cont(duration_sec, 0.9) AS p90, quantile_cont(duration_sec, 0.99) AS p99
+FROM (SELECT DISTINCT event_id, page_url, device_type, duration_sec FROM web_events WHERE duration_sec >= 0)
+GROUP BY 1, 2
+"""
+
+
+@job
+def user_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users by the week of their first signup, and the share active in each week since.
+
+    Weeks start on Monday. Every cohort has a row for each week up to the
+    latest event of the table, also where nobody was active. A user is reduced
+    to a set of active weeks in one aggregation, so repeated events and very
+    active users cost nothing after the map side.
+    """
+    events = read_table(spark, base_dir, "web_events")
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    latest = events.agg(F.max(week)).scalar()
+    users = (events.filter("user_id IS NOT NULL").groupBy("user_id")
+             .agg(F.min(F.when(norm_lower("event_type") == "signup", week)).alias("cohort_week"),
+                  F.collect_set(week).alias("weeks"))
+             .filter("cohort_week IS NOT NULL"))
+    number = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = (users.select("cohort_week", F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", number.alias("week_number")).agg(F.count("*").alias("active_users")))
+    grid = (users.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+            .withColumn("latest", latest)
+            .select("cohort_week", "cohort_size",
+                    F.explode(F.sequence(F.lit(0), (F.date_diff("latest", "cohort_week") / 7).cast("int")))
+                    .alias("week_number")))
+    users_active = F.coalesce("active_users", F.lit(0))
+    return (grid.join(active, ["cohort_week", "week_number"], "left")
+            .select("cohort_week", "week_number", "cohort_size", users_active.alias("active_users"),
+                    (users_active / F.col("cohort_size")).alias("retention")))
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH e AS (SELECT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week, lower(trim(event_type)) AS t FROM web_events),
+c AS (SELECT user_id, min(week) AS cohort_week FROM e WHERE t = 'signup' AND user_id IS NOT NULL GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT cohort_week, cohort_size,
+             unnest(range(0, (SELECT max(week) FROM e) - cohort_week + 1, 7)) AS days FROM s),
+a AS (SELECT c.cohort_week, e.week, count(DISTINCT user_id) AS n FROM c JOIN e USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort_week, CAST(days / 7 AS INT) AS week_number, cohort_size, coalesce(n, 0) AS active_users,
+       coalesce(n, 0) / cohort_size AS retention
+FROM g LEFT JOIN a ON a.cohort_week = g.cohort_week AND a.week = g.cohort_week + CAST(days AS INT)
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "event_type_pivot",
@@ -539,4 +607,6 @@ QUERIES = (
     "event_rollup_sketch_merge",
     "web_conversion_funnel",
     "web_sessionize",
+    "page_time_summary",
+    "user_retention_cohorts",
 )
