@@ -3,7 +3,8 @@
 A word's symbols are merged pair by pair. A segment tree over the ranks of
 adjacent pairs holds the next merge, the leftmost one of the lowest rank, at
 its root; a merge changes at most three leaves, so a word of n symbols takes
-O(n log n) steps however long it is.
+O(n log n) steps however long it is. The trees of many words are rows of one
+array, and each step makes one merge in every word that has any left.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +30,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 WORD_END = "</w>"
 #: Words, and stretches of text, whose ids a worker remembers before it starts anew.
 REMEMBERED = 600_000
+#: Words of one size whose trees change together.
+MERGED_TOGETHER = 4096
 NO_MERGE = 1 << 62
+POSITION_BITS = 40
 
 
 def byte_letters() -> list[str]:
@@ -38,27 +43,34 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-class PairTree:
-    """Minimum tree over the merges of adjacent symbols, one leaf per pair."""
-
-    def __init__(self, merges: list[int]):
-        self.size = 1 << (len(merges) - 1).bit_length()
-        self.nodes = nodes = [NO_MERGE] * self.size + merges + [NO_MERGE] * (self.size - len(merges))
-        for i in range(self.size - 1, 0, -1):
-            a, b = nodes[2 * i], nodes[2 * i + 1]
-            nodes[i] = a if a < b else b
-
-    def update(self, leaf: int, merge: int) -> None:
-        nodes, i = self.nodes, leaf + self.size
-        nodes[i] = merge
-        while i > 1:
-            other = nodes[i ^ 1]
-            if other < merge:
-                merge = other
-            i >>= 1
-            if nodes[i] == merge:
-                break
-            nodes[i] = merge
+class PairTrees:
+    """Minimum trees over the merges of adjacent symbols: one tree a word, one leaf a pair.
+
+    The trees are equally large and change together, each at leaves of its own.
+    """
+
+    def __init__(self, merges: np.ndarray):
+        words, self.size = merges.shape
+        nodes = np.full((words, 2 * self.size), NO_MERGE)
+        nodes[:, self.size:] = merges
+        level = self.size
+        while level > 1:
+            nodes[:, level // 2:level] = np.minimum(nodes[:, level:2 * level:2], nodes[:, level + 1:2 * level:2])
+            level //= 2
+        self.nodes = nodes.ravel()
+
+    def roots(self, words: np.ndarray) -> np.ndarray:
+        return self.nodes[words * (2 * self.size) + 1]
+
+    def update(self, words: np.ndarray, leaves: np.ndarray, merges: np.ndarray) -> None:
+        """Set some leaves of every named word, given as rows of ``leaves``, and the nodes above them."""
+        start = words * (2 * self.size)
+        at = leaves + self.size
+        self.nodes[start + at] = merges
+        for _ in range(self.size.bit_length() - 1):
+            at >>= 1
+            below = start + 2 * at
+            self.nodes[start + at] = np.minimum(self.nodes[below], self.nodes[below + 1])
 
 
 class WordPairs:
@@ -73,64 +85,99 @@ class WordPairs:
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        #: Ranks in the upper bits, so that a position can be added below.
-        self.ranks = {(self.ids[a], self.ids[b]): rank << 40 for rank, (a, b) in enumerate(pairs)}
-        self.merged = [self.ids[a + b] for a, b in pairs]
+        keys = self.pair_keys(*np.array([(self.ids[a], self.ids[b]) for a, b in pairs]).T)
+        #: Ranks by pair, in the upper bits, so that a position can be added below.
+        self.ranks = np.argsort(keys) << POSITION_BITS
+        self.known_pairs = np.sort(keys)
+        self.merged = np.array([self.ids[a + b] for a, b in pairs])
         letters = byte_letters()
-        self.letter_ids = [self.ids[c] for c in letters]
-        self.last_ids = [self.ids[c + WORD_END] for c in letters]
-        self.words: dict[str, bytes] = {}
+        self.letter_ids = np.array([self.ids[c] for c in letters])
+        self.last_ids = np.array([self.ids[c + WORD_END] for c in letters])
         self.chunks: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """The ids of one word, given by its UTF-8 bytes."""
-        symbols = [self.letter_ids[b] for b in data[:-1]] + [self.last_ids[data[-1]]]
-        n = len(symbols)
-        if n == 1:
-            return symbols
-
-        rank_of = self.ranks.get
-        after, before = [*range(1, n + 1)], [*range(-1, n)]
-        tree = PairTree([rank_of(pair, NO_MERGE) + i for i, pair in enumerate(zip(symbols, symbols[1:]))])
-        symbols.append(-1)
-        while (best := tree.nodes[1]) < NO_MERGE:
-            rank, i = best >> 40, best & ((1 << 40) - 1)
-            gone = after[i]
-            symbols[i], symbols[gone] = self.merged[rank], -1
-            after[i] = after[gone]
-            before[after[gone]] = i
-            if gone < n - 1:
-                tree.update(gone, NO_MERGE)
-            tree.update(i, rank_of((symbols[i], symbols[after[i]]), NO_MERGE) + i)
-            if (left := before[i]) >= 0:
-                tree.update(left, rank_of((symbols[left], symbols[i]), NO_MERGE) + left)
-        return [s for s in symbols if s >= 0]
-
-    def encode_chunk(self, chunk: bytes) -> bytes:
-        """The ids of a stretch of text without ASCII white space, as 32-bit integers."""
-        ids: list[bytes] = []
+    @staticmethod
+    def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left + 1 << 32) + right + 1
+
+    def merges(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Rank and position of the merge of two symbols, as one number; ``NO_MERGE`` if they do not merge."""
+        keys = self.pair_keys(left, right)
+        at = np.minimum(np.searchsorted(self.known_pairs, keys), len(self.known_pairs) - 1)
+        return np.where(self.known_pairs[at] == keys, self.ranks[at] + position, NO_MERGE)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words given by their UTF-8 bytes, as 32-bit integers."""
+        lengths = np.array([len(w) for w in words])
+        longest = int(lengths.max())
+        # Symbols start at place 1; -1 stands before and after them and for symbols merged away.
+        width = 1 << (longest + 1).bit_length()
+        places, rows = np.arange(width), np.arange(len(words))
+        data = np.array(words, f"S{longest}").view(np.uint8).reshape(-1, longest)
+        symbols = np.full((len(words), width), -1)
+        symbols[:, 1:longest + 1] = self.letter_ids[data]
+        symbols[rows, lengths] = self.last_ids[data[rows, lengths - 1]]
+        symbols[places > lengths[:, None]] = -1
+        after = np.tile(places + 1, (len(words), 1))
+        before = after - 2
+        trees = PairTrees(np.pad(self.merges(symbols[:, :-1], symbols[:, 1:], places[:-1]), ((0, 0), (0, 1)),
+                                 constant_values=NO_MERGE))
+
+        while True:
+            best = trees.roots(rows)
+            rows, best = rows[best < NO_MERGE], best[best < NO_MERGE]
+            if not len(rows):
+                break
+            place = best & ((1 << POSITION_BITS) - 1)
+            gone, left = after[rows, place], before[rows, place]
+            right = after[rows, gone]
+            new = self.merged[best >> POSITION_BITS]
+            symbols[rows, place], symbols[rows, gone] = new, -1
+            after[rows, place], before[rows, right] = right, place
+            trees.update(rows, np.stack([left, place, gone]), np.stack([
+                self.merges(symbols[rows, left], new, left),
+                self.merges(new, symbols[rows, right], place),
+                np.full(len(rows), NO_MERGE)]))
+
+        kept = symbols >= 0
+        ids, ends = symbols[kept].astype(np.int32).tobytes(), 4 * np.cumsum(kept.sum(axis=1))
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def split(self, chunk: bytes) -> list[str]:
+        """The words and special tokens of a stretch of text without ASCII white space."""
+        found: list[str] = []
         for part in self.specials.split(chunk.decode()):
             if part in self.special:
-                ids.append(np.int32(self.special[part]).tobytes())
-                continue
-            # One letter at a time: a capital sigma has one small form here, also at a word's end.
-            small = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in PIECES.findall(small):
-                if word not in self.words:
-                    self.words[word] = np.array(self.merge(word.encode()), np.int32).tobytes()
-                ids.append(self.words[word])
-        return b"".join(ids)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text. White space always parts words, so stretches between it are remembered."""
-        chunks, known = text.encode().split(), self.chunks
-        for remembered in (known, self.words):
+                found.append(part)
+            else:
+                # One letter at a time: a capital sigma has one small form here, also at a word's end.
+                found += PIECES.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        return found
+
+    def learn(self, chunks: set[bytes]) -> None:
+        """Remember the ids of stretches of text. New words are merged together with others of about their length."""
+        split = {c: self.split(c) for c in chunks}
+        by_size = defaultdict(list)
+        for word in {w for found in split.values() for w in found} - self.words.keys():
+            if word in self.special:
+                self.words[word] = np.int32(self.special[word]).tobytes()
+            else:
+                by_size[(len(word.encode()) + 1).bit_length()].append(word)
+        for words in by_size.values():
+            for i in range(0, len(words), MERGED_TOGETHER):
+                block = words[i:i + MERGED_TOGETHER]
+                self.words.update(zip(block, self.merge([w.encode() for w in block])))
+        for chunk, found in split.items():
+            self.chunks[chunk] = b"".join([self.words[w] for w in found])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts. White space always parts words, so stretches between it are remembered."""
+        for remembered in (self.chunks, self.words):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = self.encode_chunk(chunk)
-        return b"".join([known[c] for c in chunks])
+        stretches = [text.encode().split() for text in texts]
+        self.learn(set().union(*stretches) - self.chunks.keys())
+        return [b"".join([self.chunks[c] for c in found]) for found in stretches]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' text with their word ends, parted by spaces."""
@@ -151,7 +198,7 @@ def encoder(tokenizer_dir: str | None = None):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = load(tokenizer_dir)
         for texts in batches:
-            found = [pairs.encode(t.as_py() or "") for t in texts]
+            found = pairs.encode([t or "" for t in texts.to_pylist()])
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), np.int32)))
 

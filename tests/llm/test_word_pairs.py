@@ -18,7 +18,7 @@ def pairs():
 
 
 def ids(pairs, text):
-    return word_pairs.np.frombuffer(pairs.encode(text), word_pairs.np.int32).tolist()
+    return word_pairs.np.frombuffer(pairs.encode([text])[0], word_pairs.np.int32).tolist()
 
 
 ODD = ["", " ", "a", "It's 42% DONE, isn't it?\n\n", "ΟΔΥΣΣΕΥΣ Σ", "é É İ ß ǅ", " x y\u0085z",
