@@ -1,9 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over their letters.
 
 The tree's states are contexts of up to five bytes. A context is a state if
-the corpus has enough of it and if the bytes that follow it are distributed
-differently enough from those after its longest shorter state. Every text is
-scored byte by byte in the longest state that matches what came before.
+it occurs more than once and if the bytes that follow it are distributed
+differently enough from those after its longest shorter state, so the tree
+grows with the corpus. Every text is scored byte by byte in the longest state
+that matches what came before.
+
+Only the states of one and two bytes are held in one place. The longer ones
+are grown in many tasks, each with all contexts that end in the same bytes,
+and what they say about every byte in context is kept as a table.
 
 Beside it stands a plain word model, the usual yardstick: every token by its
 own smoothed share of the training tokens.
@@ -16,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,12 +29,16 @@ from tessera.llm.common import checksum_bucket, corpus_job, documents, stored
 
 #: Bytes of context. With the next byte they take 48 bits, beside 16 for a text's place in its batch.
 DEPTH = 5
-#: A context needs this share of all training bytes, so each depth has 1 / CONTEXT_SHARE contexts at most.
-CONTEXT_SHARE = 2e-6
+#: Depth of the states that every task has: of two bytes there are 65,536 at most, whatever the corpus.
+SHARED_DEPTH = 2
+#: Times a context must occur in the training texts, whatever their size.
+LEAST_COUNT = 2
 #: Nats by which a state must describe its own training bytes better than its parent does.
 DIVERGENCE = 4.0
 #: Weight of the parent's distribution in a state's own, in bytes for each different byte seen there.
 PARENT_WEIGHT = 3.0
+#: Chances of bytes in context with this share of all bytes are looked up in memory, the others are joined.
+CODE_SHARE = 2e-7
 #: Words with this share of the training tokens are looked up in memory, so there are 1 / WORD_SHARE of them at most.
 WORD_SHARE = 2e-6
 #: Bytes whose contexts are worked on at once.
@@ -107,26 +116,30 @@ class Tally:
         return np.array([], np.uint64), np.array([], np.int64)
 
 
-def count_corpus(docs: DataFrame, text: str) -> DataFrame:
-    """``kind, code, n`` over all of ``docs``: bytes in context (``c``) and word hashes (``w``)."""
+def count_corpus(docs: DataFrame, text: str, train: str) -> DataFrame:
+    """``kind, code, n, seen``: bytes in context (``c``) of all texts and word hashes (``w``) of those learned from.
+
+    ``n`` counts the texts learned from, ``seen`` all of them.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = {"c": Tally(), "w": Tally()}
+        tallies = {("c", 1): Tally(), ("c", 0): Tally(), ("w", 1): Tally()}
         for batch in batches:
-            words = [tokens_of(t.as_py()) for t in batch.column(0)]
-            for codes in contexts(b" ".join(w) + END for w in words):
-                tallies["c"].add(*runs(codes >> np.uint64(16)))
-            hashes = np.array([xxh64_intdigest(w) for text_words in words for w in text_words], np.uint64)
+            texts = [(tokens_of(t.as_py()), bool(own.as_py())) for t, own in zip(*batch.columns)]
+            for learned in (1, 0):
+                for codes in contexts(b" ".join(w) + END for w, own in texts if own == learned):
+                    tallies["c", learned].add(*runs(codes >> np.uint64(16)))
+            hashes = np.array([xxh64_intdigest(w) for words, own in texts if own for w in words], np.uint64)
             hashes.sort()
-            tallies["w"].add(*runs(hashes))
-        for kind, tally in tallies.items():
+            tallies["w", 1].add(*runs(hashes))
+        for (kind, learned), tally in tallies.items():
             codes, counts = tally.merge()
             for i in range(0, len(codes), 100_000):
-                part = codes[i:i + 100_000].view(np.int64)
+                part, seen = codes[i:i + 100_000].view(np.int64), counts[i:i + 100_000]
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(part)), pa.array(part),
-                                                  pa.array(counts[i:i + 100_000])], ["kind", "code", "n"])
+                                                  pa.array(seen * learned), pa.array(seen)], ["kind", "code", "n", "seen"])
 
-    return docs.select(text).mapInArrow(count, "kind string, code long, n long").groupBy("kind", "code").agg(
-        F.sum("n").alias("n"))
+    return (docs.select(text, train).mapInArrow(count, "kind string, code long, n long, seen long")
+            .groupBy("kind", "code").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
 
 
 @dataclass
@@ -164,48 +177,97 @@ class SuffixTree:
         return chance
 
     def grow(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next depth's states from the codes of its frequent contexts, in order."""
+        """Add the next depth's states from the codes of its contexts, in order."""
         states, sizes = runs(codes >> np.uint64(8))
         starts = np.cumsum(sizes) - sizes
         totals = np.add.reduceat(counts, starts) if len(counts) else counts
         gain = counts * np.log(counts / np.repeat(totals, sizes) / self.chances(codes))
-        kept = (np.add.reduceat(gain, starts) if len(gain) else gain) > DIVERGENCE
+        kept = ((np.add.reduceat(gain, starts) if len(gain) else gain) > DIVERGENCE) & (totals >= LEAST_COUNT)
         own = np.repeat(kept, sizes)
         self.levels.append(Level(states[kept], totals[kept], PARENT_WEIGHT * sizes[kept], codes[own], counts[own]))
 
 
-def learn_tree(counted: DataFrame) -> SuffixTree:
-    """Grow the tree, one depth after the other, from ``code, n`` of all bytes in full context.
-
-    Only the bytes after frequent contexts come to the driver.
-    """
+def learn_shared(counted: DataFrame) -> SuffixTree:
+    """The tree's first depths, from ``code, n`` of all bytes in full context."""
     def at(depth: int) -> DataFrame:
         mask = (1 << 8 * (depth + 1)) - 1
-        return counted.groupBy(F.col("code").bitwiseAND(F.lit(mask)).alias("code")).agg(F.sum("n").alias("n"))
+        return (counted.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(mask)).alias("code"))
+                .agg(F.sum("n").alias("n")))
 
     first = np.zeros(256)
     for code, n in at(0).collect():
         first[code] = n
     tree = SuffixTree(first)
-    for depth in range(1, DEPTH + 1):
-        total = F.sum("n").over(Window.partitionBy(F.shiftright("code", 8)))
-        frequent = at(depth).withColumn("total", total).where(F.col("total") >= max(2.0, CONTEXT_SHARE * first.sum()))
-        rows = frequent.select("code", "n").toArrow().sort_by("code")
+    for _ in range(SHARED_DEPTH):
+        rows = at(len(tree.levels) + 1).toArrow().sort_by("code")
         tree.grow(rows["code"].to_numpy().astype(np.uint64), rows["n"].to_numpy())
     return tree
 
 
+def ending(codes: np.ndarray) -> np.ndarray:
+    """The last bytes of each code's context, one more than the shared states have."""
+    return (codes >> np.uint64(8)) & np.uint64((1 << 8 * (SHARED_DEPTH + 1)) - 1)
+
+
+def whole_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Rows ``code, n, seen`` ordered by ending, as three-row arrays that never part an ending."""
+    parts: list[np.ndarray] = []
+    size = 0
+    for batch in batches:
+        parts.append(np.array([c.to_numpy() for c in batch.columns]))
+        size += batch.num_rows
+        if size >= PART:
+            rows = np.concatenate(parts, axis=1)
+            ends = ending(rows[0].view(np.uint64))
+            cut = int(np.searchsorted(ends, ends[-1]))
+            if cut:
+                yield rows[:, :cut]
+            parts, size = [rows[:, cut:]], 0
+    if parts:
+        yield np.concatenate(parts, axis=1)
+
+
+def learn_chances(counted: DataFrame, shared: SuffixTree) -> DataFrame:
+    """``code, seen, chance`` with the logarithm of each byte's chance in its context.
+
+    A state's bytes and those of all longer states share an ending, so the
+    deeper states grow ending by ending.
+    """
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_endings(batches):
+            codes, counts, seen = rows[0].view(np.uint64), rows[1], rows[2]
+            tree = SuffixTree.__new__(SuffixTree)
+            tree.first, tree.levels = shared.first, list(shared.levels)
+            learned = counts > 0
+            for depth in range(SHARED_DEPTH + 1, DEPTH + 1):
+                tally = Tally()
+                tally.add(codes[learned] & np.uint64((1 << 8 * (depth + 1)) - 1), counts[learned])
+                tree.grow(*tally.merge())
+            chances = np.log10(tree.chances(codes))
+            for i in range(0, len(codes), 100_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[i:i + 100_000]) for x in (rows[0], seen, chances)], ["code", "seen", "chance"])
+
+    end = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * (SHARED_DEPTH + 1)) - 1))
+    return (counted.select("code", "n", "seen").repartition(end).sortWithinPartitions(end)
+            .mapInArrow(grow, "code long, seen long, chance double"))
+
+
 def score_texts(docs: DataFrame, train: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns ``keep`` with ``n_tokens, n_known, train_tokens, base_score, score`` of every row.
 
     Rows where the boolean column ``train`` is true are learned from, all rows
     are scored. A null text counts as empty, which is an end alone. Words are
-    known by 64-bit hashes. Frequent words are few, so every task has their
-    counts; the rest are joined to theirs.
+    known by 64-bit hashes. Frequent words and frequent bytes in context are
+    few, so every task has what was learned of them; the rest are joined to it.
     """
     learned = docs.where(F.col(train))
-    counted = stored(count_corpus(learned, text), "corpus-counts")
-    tree = learn_tree(counted.where("kind = 'c'"))
+    counted = stored(count_corpus(docs, text, train), "corpus-counts")
+    letters = counted.where("kind = 'c'")
+    chances = stored(learn_chances(letters, learn_shared(letters)), "letter-chances")
+    least = CODE_SHARE * (chances.agg(F.sum("seen")).first()[0] or 0)
+    frequent = chances.where(F.col("seen") >= least).select("code", "chance").toArrow().sort_by("code")
+    frequent_codes, frequent_chances = frequent["code"].to_numpy().astype(np.uint64), frequent["chance"].to_numpy()
     words = counted.where("kind = 'w'")
     ends = learned.count()
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -219,13 +281,19 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: tuple[str
         for batch in batches:
             texts = [tokens_of(t.as_py()) for t in batch]
             scores = np.zeros(len(texts))
+            rare = [np.array([], np.uint64)]
             for codes in contexts(b" ".join(w) + END for w in texts):
-                pairs, times = runs(codes)
-                distinct, sizes = runs(pairs >> np.uint64(16))
-                logs = np.repeat(np.log10(tree.chances(distinct)), sizes)
-                scores += np.bincount((pairs & np.uint64(0xFFFF)).astype(int), logs * times, len(texts))
+                distinct, sizes = runs(codes >> np.uint64(16))
+                logs = np.repeat(find(frequent_codes, distinct, frequent_chances), sizes)
+                owners = (codes & np.uint64(0xFFFF)).astype(int)
+                scores += np.bincount(owners, logs, len(texts))
+                rare.append(codes[logs == 0])
+            codes = np.concatenate(rare)
+            owners = (codes & np.uint64(0xFFFF)).astype(int)
+            letters_of = np.split((codes >> np.uint64(16)).view(np.int64)[np.argsort(owners, kind="stable")],
+                                  np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1])
             rows = []
-            for words_here, score in zip(texts, scores):
+            for words_here, score, letters_here in zip(texts, scores, letters_of):
                 hashes = np.array([xxh64_intdigest(w) for w in words_here], np.uint64).view(np.int64)
                 hashes.sort()
                 codes, times = runs(hashes)
@@ -236,7 +304,8 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: tuple[str
                     "n_common": int(times[common_here].sum()),
                     "common_score": float((times * np.log10((counts + 0.5) / scale))[common_here].sum()),
                     "score": float(score),
-                    "rare": codes[~common_here], "times": times[~common_here].astype(np.int32)})
+                    "rare": codes[~common_here], "times": times[~common_here].astype(np.int32),
+                    "letters": letters_here})
             yield pa.array(rows, MEASURED)
 
     measured = stored(
@@ -245,21 +314,27 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", keep: tuple[str
     rare = measured.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
         "_row", F.col("w.rare").alias("code"), F.col("w.times").alias("times"))
     count = F.coalesce("n", F.lit(0))
-    sums = (rare.join(words.select("code", "n"), "code", "left").groupBy("_row")
-            .agg(F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-                 F.sum(F.col("times") * F.log10((count + 0.5) / F.lit(scale))).alias("rare_score")))
-    return measured.drop("rare", "times").join(sums, "_row", "left").select(
+    of_words = rare.join(words.select("code", "n"), "code", "left").select(
+        "_row", F.when(count > 0, F.col("times")).otherwise(0).alias("n_rare"),
+        (F.col("times") * F.log10((count + 0.5) / F.lit(scale))).alias("rare_score"), F.lit(0.0).alias("chance"))
+    of_letters = (measured.select("_row", F.explode("letters").alias("code"))
+                  .join(chances.where(F.col("seen") < least), "code")
+                  .select("_row", F.lit(0).alias("n_rare"), F.lit(0.0).alias("rare_score"), "chance"))
+    sums = of_words.union(of_letters).groupBy("_row").agg(
+        *(F.sum(c).alias(c) for c in ("n_rare", "rare_score", "chance")))
+    return measured.drop("rare", "times", "letters").join(sums, "_row", "left").select(
         "_kept.*", F.col("n_tokens"),
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + F.lit(end_score)).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"))
 
 
 MEASURED = pa.struct([("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common_score", pa.float64()),
-                      ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
+                      ("score", pa.float64()), ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())),
+                      ("letters", pa.list_(pa.int64()))])
 MEASURED_DDL = ("n_tokens long, n_common long, common_score double, score double, "
-                "rare array<long>, times array<int>")
+                "rare array<long>, times array<int>, letters array<long>")
 
 
 @corpus_job
