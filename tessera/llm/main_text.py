@@ -24,6 +24,8 @@ from tessera.sources.tables import read_table
 WINDOW = 3
 #: Characters outside links that make a line prose rather than a label.
 PROSE = 40
+#: An article element with fewer characters outside links may be a teaser for another page.
+CARD = 200
 
 #: Elements whose content is never text of the page, and comments.
 HIDDEN = re.compile(
@@ -37,12 +39,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "fieldset"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3"}
-#: Words in a class, id or role that mark an element as no part of the article.
+ANCHORED = HEADINGS | {"h4", "h5", "h6"}
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
+#: Whole names in a class, id or role that mark an element as no part of the article.
+PLACE = r"(?:(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|global)[-_]+)?"
+PART = (r"(?:[-_]+(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|message"
+        r"|overlay|panel|posts?|articles?|stories|section|slot|thread|unit|widget|wrap|wrapper|banner|popup|modal|\d+))*")
+COMMENTS = re.compile(PLACE + r"(?:comments?|disqus|replies|respond)" + PART, re.I)
 MARKS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z])"""
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|disqus|replies|respond|cookies?|consent|notice"
-    r"|menu|nav\w*|breadcrumbs?|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup"
-    r"|modal|footer|masthead|contentinfo|complementary|dialog|alert|search)(?![a-z])", re.I)
+    PLACE + r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|cookies?|consent|notice|menu|nav|navbar|navigation"
+    r"|breadcrumbs?|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|footer"
+    r"|masthead|contentinfo|complementary|dialog|alert|search)" + PART, re.I)
 
 
 class Line(NamedTuple):
@@ -51,6 +58,46 @@ class Line(NamedTuple):
     in_article: bool
 
 
+def names_of(attributes: str, with_id: bool) -> list[str]:
+    """The names in an element's class and role, and in its id if wanted."""
+    return [name for a in ATTRIBUTE.finditer(attributes) if with_id or a[1].lower() != "id"
+            for name in (a[2] or a[3] or a[4] or "").split()]
+
+
+class Prose:
+    """How much of a page's text outside links each element holds, and which one is the article."""
+
+    def __init__(self, html: str, tags: list[re.Match], ends: dict[int, int]):
+        self.ends = ends
+        self.before: list[int] = []
+        self.total = position = links = 0
+        for i, tag in enumerate(tags):
+            if not links:
+                self.total += len(html[position:tag.start()].strip())
+            self.before.append(self.total)
+            position = tag.end()
+            if (tag[2] or "").lower() == "a":
+                links = 0 if tag[1] else int(i in ends)
+        self.total += len(html[position:].strip())
+        marked = [i for i, tag in enumerate(tags) if not tag[1] and (tag[2] or "").lower() in ARTICLE]
+        self.article = max(marked, key=self.inside, default=-1)
+        if marked and self.inside(self.article) < CARD:
+            self.article = -1
+
+    def inside(self, i: int) -> int:
+        return (self.before[self.ends[i]] if i in self.ends else self.total) - self.before[i]
+
+    def needs(self, i: int, comments: bool) -> bool:
+        """Whether the page would lose its article or most of its prose with element ``i``.
+
+        A discussion may be longer than the article, so it is needed only if there is little else.
+        """
+        inside = self.inside(i)
+        if comments:
+            return self.total - inside < PROSE < inside
+        return i < self.article < self.ends.get(i, -1) or inside > max(PROSE, self.total / 2)
+
+
 def lines_of(html: str) -> list[Line]:
     """The page's blocks in order. Boilerplate elements leave an empty line each."""
     html = CUT_TAG.sub("", HIDDEN.sub("", html))
@@ -64,6 +111,8 @@ def lines_of(html: str) -> list[Line]:
             elif opened.get(name):
                 ends[opened[name].pop()] = i
 
+    prose = Prose(html, tags, ends)
+    body = "article" if any((tag[2] or "").lower() == "article" for tag in tags) else "main"
     lines: list[Line] = []
     parts: list[str] = []
     weight = position = links = heading = 0
@@ -89,9 +138,15 @@ def lines_of(html: str) -> list[Line]:
         closing, name = tag[1], (tag[2] or "").lower()
         add(html[position:tag.start()])
         position = tag.end()
-        unwanted = name in BOILERPLATE or (name == "header" and not articles) or (
-            name not in ARTICLE and name not in ("html", "body") and MARKS.search(tag[3] or ""))
-        if name and not closing and unwanted:
+        unwanted = comments = False
+        if name and not closing and name not in ARTICLE and name not in ("html", "body"):
+            # The id of a heading, or of a section in the article, is a link target named after its subject.
+            target = name in ANCHORED or (name == "section" and any(tags[a][2].lower() == body for a in articles))
+            names = names_of(tag[3], not target) if tag[3] else []
+            comments = any(COMMENTS.fullmatch(n) for n in names)
+            unwanted = (comments or name in BOILERPLATE or (name == "header" and not articles)
+                        or any(MARKS.fullmatch(n) for n in names))
+        if unwanted and not (i in ends and prose.needs(i, comments)):
             close_line()
             close_line()
             if i in ends:  # an element that is never closed hides nothing

@@ -23,6 +23,24 @@ def test_surge_and_dive_without_marks():
     assert main_text(html) == f"Title\n\n{PROSE}\n\nShort.\n\n{PROSE}"
 
 
+def test_marks_never_take_the_article():
+    article = f"<article><h1>Title</h1><p>{PROSE}</p></article>"
+    for around in ('div class="layout has-sidebar"', 'div class="no-sidebar"', 'div id="sidebar"', "form action=x"):
+        name = around.split()[0]
+        for inside in (article, f"<h1>Title</h1><p>{PROSE}</p>"):
+            html = page(f"<nav><a href=x>Home</a></nav><{around}>{inside}</{name}><footer>Imprint</footer>")
+            assert main_text(html) == f"Title\n\n{PROSE}", around
+    html = page(f"""<article><p>{PROSE}</p><p>{PROSE}</p><section id="related-work"><p>One.</p></section>
+      <section id="related"><p>Two.</p></section><h2 id="search">Search</h2><p>Three.</p>
+      <div class="related-posts">Four.</div></article><div class="site-footer">Five.</div>""")
+    assert main_text(html) == f"{PROSE}\n\n{PROSE}\n\nOne.\n\nTwo.\n\nSearch\n\nThree."
+
+
+def test_long_discussion_is_not_the_article():
+    html = page(f"<div><h1>Title</h1><p>{PROSE}</p></div><div id=comments>" + f"<p>{PROSE}</p>" * 9 + "</div>")
+    assert main_text(html) == f"Title\n\n{PROSE}"
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p>") == main_text("<script>x") == ""
     assert main_text(f"<div class=ad><p>{PROSE}<a href='x") == PROSE
