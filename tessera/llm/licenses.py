@@ -1,7 +1,7 @@
 """Licences of files, by their notices and by the directories they stand in.
 
 A file's notice is the lines that speak of licensing; in a licence file it is
-the whole text. Notices and known statements become sparse TF-IDF vectors, and
+the whole text. Notices, known statements and full licence texts become sparse TF-IDF vectors, and
 a notice takes the licence of the most similar statement. A file without a
 licence of its own inherits that of the licence file in its nearest ancestor
 directory.
@@ -9,7 +9,9 @@ directory.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files as package_files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,9 @@ from tessera.llm.common import stored
 
 #: Least cosine between a notice and a statement.
 SIMILARITY = 0.5
+#: Statements with more words than this are full texts, which only notices of at least half their length can state.
+#: Shorter ones would resemble them by their most common words.
+FULL_TEXT = 100
 #: Lines with one of these may state a licence.
 NOTICE_WORDS = ["license", "licence", "copyright", "spdx", "permission is hereby", "redistribution and use"]
 #: Names of files that state the licence of their directory.
@@ -47,6 +52,43 @@ STATEMENTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+#: Licences whose texts are those of another but for some passages.
+VARIANTS = [
+    ("AGPL-3.0", "GPL-3.0", [
+        (r"13\. Use with the GNU Affero General Public License\.",
+         "13. Remote Network Interaction; Use with the GNU General Public License. if you modify the Program, your "
+         "modified version must prominently offer all users interacting with it remotely through a computer network "
+         "an opportunity to receive the Corresponding Source"),
+        (r"(?i)GNU General Public License", "GNU Affero General Public License")]),
+    ("CC-BY-4.0", "CC-BY-SA-4.0", [
+        (r"(?i)-ShareAlike|BY-SA Compatible License|, and ShareAlike", ""),
+        (r" b\. ShareAlike\..*?(?=Section 4)", " ")]),
+    ("CC-BY-NC-4.0", "CC-BY-4.0", [
+        (r"Attribution 4\.0", "Attribution-NonCommercial 4.0"),
+        (r"in whole or in part; and", "in whole or in part, for NonCommercial purposes only; and"),
+        (r"Share Adapted Material\.", "Share Adapted Material for NonCommercial purposes only."),
+        (r"Section 2 ", "NonCommercial means not primarily intended for or directed towards commercial advantage or "
+                        "monetary compensation. Section 2 ")]),
+    ("CC-BY-NC-SA-4.0", "CC-BY-SA-4.0", [
+        (r"Attribution-ShareAlike 4\.0", "Attribution-NonCommercial-ShareAlike 4.0"),
+        (r"in whole or in part; and", "in whole or in part, for NonCommercial purposes only; and"),
+        (r"Share Adapted Material\.", "Share Adapted Material for NonCommercial purposes only."),
+        (r"Section 2 ", "NonCommercial means not primarily intended for or directed towards commercial advantage or "
+                        "monetary compensation. Section 2 ")]),
+]
+
+
+def full_texts() -> dict[str, str]:
+    """The complete texts of well-known licences, by SPDX identifier."""
+    texts = {f.name.removesuffix(".txt"): " ".join(f.read_text("utf-8").split())
+             for f in (package_files("tessera.llm") / "license_texts").iterdir() if f.name.endswith(".txt")}
+    for name, base, changes in VARIANTS:
+        text = texts[base]
+        for old, new in changes:
+            text = re.sub(old, new, text)
+        texts[name] = text
+    return texts
+
 
 def speaks_of_licensing(text: Column) -> Column:
     small = F.lower(text)
@@ -76,8 +118,9 @@ def best_statements(notices: DataFrame, statements: list[tuple[str, str]], least
     spark = notices.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(statements)],
                                   "statement int, license string, text string")
-    counted = stored(notices.select("notice", F.explode(terms(F.col("notice"))).alias("term"))
-                     .groupBy("notice", "term").agg(F.count("*").alias("tf"))
+    counted = stored(notices.select("notice", terms(F.col("notice")).alias("terms"))
+                     .select("notice", F.size("terms").alias("words"), F.explode("terms").alias("term"))
+                     .groupBy("notice", "words", "term").agg(F.count("*").alias("tf"))
                      .withColumn("id", F.xxhash64("notice")), "notice-terms")
     stated = (known.select("statement", "license", F.explode(terms(F.col("text"))).alias("term"))
               .groupBy("statement", "license", "term").agg(F.count("*").alias("tf")))
@@ -88,9 +131,12 @@ def best_statements(notices: DataFrame, statements: list[tuple[str, str]], least
     weighted = counted.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
     stated = stated.join(idf, "term").withColumn("v", F.col("tf") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("v") * F.col("v")).over(Window.partitionBy("statement")))
-    stated = stored(stated.withColumn("v", F.col("v") / length), "statement-vectors")
+    size = F.sum("tf").over(Window.partitionBy("statement"))
+    stated = stored(stated.withColumn("v", F.col("v") / length)
+                    .withColumn("least_words", F.when(size > FULL_TEXT, size / 2).otherwise(0)), "statement-vectors")
     norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    products = (weighted.join(stated.select("statement", "license", "term", "v"), "term")
+    products = (weighted.join(stated.select("statement", "license", "term", "v", "least_words"), "term")
+                .where("words >= least_words")
                 .groupBy("notice", "statement", "license").agg(F.sum(F.col("w") * F.col("v")).alias("product")))
     best = products.groupBy("notice").agg(F.min(F.struct((-F.col("product")).alias("p"), "license")).alias("best"))
     return (best.join(norms, "notice")
@@ -115,7 +161,7 @@ def nearest_licenses(directories: DataFrame, licensed: DataFrame) -> DataFrame:
             .select("directory", "near.*"))
 
 
-def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMENTS,
+def file_licenses(files: DataFrame, statements: list[tuple[str, str]] | None = None,
                   least: float = SIMILARITY) -> DataFrame:
     """``files`` (``doc_id, path, text``) as ``doc_id, path, license, similarity, inherited_from``.
 
@@ -124,7 +170,10 @@ def file_licenses(files: DataFrame, statements: list[tuple[str, str]] = STATEMEN
     directory has several licence files, the most similar notice counts, then
     the first name. Null texts state nothing, null paths inherit nothing, and
     repeated rows stay. Equal notices are compared with the statements once.
+    Without ``statements``, the common ones and the full texts are known.
     """
+    if statements is None:
+        statements = STATEMENTS + sorted(full_texts().items())
     found = stored(files.select("doc_id", "path", notice(F.col("path"), F.col("text")).alias("notice")), "notices")
     distinct = stored(found.where("notice != ''").select("notice").distinct(), "distinct-notices")
     matched = stored(best_statements(distinct, statements, least), "matched-notices")
