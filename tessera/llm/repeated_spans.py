@@ -15,7 +15,7 @@ which they stand.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-from xxhash import xxh3_128_intdigest
 
 from tessera.llm.common import corpus_job, documents, free_name, small_batches
 
@@ -32,8 +31,10 @@ SPAN = 50
 #: Words in a node, and the share of all positions that are nodes, as a power of two: one in eight.
 NODE = 3
 NODE_BITS = 3
-#: Words whose hashes a task remembers.
-REMEMBERED = 1_000_000
+#: Texts are searched together up to about this many words.
+WORDS_AT_ONCE = 50_000
+#: Makes the same window in two texts differ.
+PER_TEXT = np.int64(0x51ED270B9F2C8A35)
 
 
 def _struct(**fields) -> StructType:
@@ -46,160 +47,172 @@ RESULT = _struct(n_words=LongType(), n_removed=LongType(), kept=StringType(),
                  removed=ArrayType(_struct(start=LongType(), length=LongType())))
 
 
-class Text:
-    """The words of one text as running sums, from which any stretch gets its hash at once.
+class Texts:
+    """The words of some texts in a row as running sums, from which any stretch gets its hash at once.
 
-    The hash of the words ``w0 w1 ...`` is the sum of ``hash(wi) * B**i``
-    modulo 2**64 for an odd ``B``. There are two of them, from two independent
-    hashes of each word.
+    The hash of the bytes ``c0 c1 ...`` is the sum of ``random(ci) * B**i``
+    modulo 2**64 for an odd ``B``. There are two of them, with their own random
+    numbers and ``B``. Words count as joined by one space.
     """
-
-    def __init__(self, hashes: np.ndarray, powers: list[np.ndarray]):
-        self.n, self.powers = len(hashes), powers
-        self.sums = [np.r_[np.uint64(0), np.cumsum(hashes[:, k] * powers[2 * k][:self.n], dtype=np.uint64)]
-                     for k in (0, 1)]
+    bases = [np.uint64(b) for odd in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93) for b in (odd, pow(odd, -1, 1 << 64))]
+    random = np.random.default_rng(11).integers(0, 2**64, (2, 256), np.uint64)
+
+    def __init__(self, texts: list[list[bytes]], powers: list[np.ndarray]):
+        """``powers`` holds the powers of ``bases`` so far, and grows as needed."""
+        sizes = np.array([len(words) for words in texts], np.int64)
+        self.ends = np.cumsum(sizes)
+        self.begins = self.ends - sizes
+        self.text_of = np.repeat(np.arange(len(texts)), sizes)
+        self.n = len(self.text_of)
+        letters = np.frombuffer(b" ".join(chain.from_iterable(texts)) + b" " * (self.n > 0), np.uint8)
+        if len(powers[0]) <= len(letters):
+            powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(2 * len(letters), b)], dtype=np.uint64) for b in self.bases]
+        at = np.r_[0, np.flatnonzero(letters == 32) + 1]
+        self.back = [powers[1][at], powers[3][at]]
+        self.sums = []
+        for random, power in zip(self.random, powers[::2]):
+            sums = np.zeros(len(letters) + 1, np.uint64)
+            np.cumsum(random[letters] * power[:len(letters)], out=sums[1:])
+            self.sums.append(sums[at])
 
     def hashes(self, which: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         sums = self.sums[which]
-        return ((sums[end] - sums[start]) * self.powers[2 * which + 1][start]).view(np.int64)
+        return ((sums[end] - sums[start]) * self.back[which][start]).view(np.int64)
 
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each edge starts and ends, its nodes included."""
-        at = np.arange(self.n - NODE + 1)
-        picked = self.hashes(0, at, at + NODE).view(np.uint64) >> np.uint64(64 - NODE_BITS) == 0
-        nodes = np.flatnonzero(picked)
-        return nodes[:-1], nodes[1:] + NODE
-
-
-class WordHashes(dict):
-    """Remembers the two hashes of each word, and the powers of ``B`` and their inverses."""
-
-    def __init__(self):
-        odd = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-        self.bases = [np.uint64(b) for base in odd for b in (base, pow(base, -1, 1 << 64))]
-        self.powers = [np.ones(1, np.uint64)] * 4
-
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = digest = divmod(xxh3_128_intdigest(word), 1 << 64)
-        return digest
-
-    def text(self, words: list[bytes]) -> Text:
-        n = len(words)
-        if len(self.powers[0]) <= n:
-            self.powers = [np.cumprod(np.r_[np.uint64(1), np.full(2 * n, b)], dtype=np.uint64) for b in self.bases]
-        return Text(np.array([self[w] for w in words], np.uint64).reshape(n, 2), self.powers)
-
-
-def split(text: pa.Scalar) -> list[bytes]:
-    return (text.as_py() or "").encode().split()
-
-
-def lists(sizes: list[int], columns: tuple[list[np.ndarray], ...], kind: ArrayType) -> pa.Array:
+        """Where each edge starts and ends, its nodes included; texts too short for a passage have none."""
+        sums, back = self.sums[0], self.back[0]
+        nodes = np.flatnonzero((sums[NODE:] - sums[:-NODE]) * back[:-NODE] >> np.uint64(64 - NODE_BITS) == 0)
+        text = self.text_of[nodes]
+        within = (nodes + NODE <= self.ends[text]) & (self.ends[text] - self.begins[text] >= SPAN)
+        nodes, text = nodes[within], text[within]
+        same = text[1:] == text[:-1]
+        return nodes[:-1][same], nodes[1:][same] + NODE
+
+    def judge_windows(self, keys: np.ndarray, repeated: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows start that surely stand in an earlier document, and those that are still open.
+
+        ``repeated`` has the texts' edges that occur in several documents. A
+        window that holds an edge of one document alone is in no other one. One
+        that holds closed edges only is in all documents that have the first of
+        them. Any other window is open.
+        """
+        start, end = self.edges()
+        inside = end - start <= SPAN
+        start, end = start[inside], end[inside]
+        shared = closed = earlier = np.zeros(len(start), bool)
+        if len(repeated["edge"]):
+            edge, one = np.unique(repeated["edge"], return_index=True)
+            own = self.hashes(0, start, end)
+            where = np.minimum(np.searchsorted(edge, own), len(edge) - 1)
+            shared = edge[where] == own
+            closed = shared & repeated["closed"][one][where].astype(bool)
+            earlier = closed & (repeated["least"][one][where] < keys[self.text_of[start]])
+        first = np.maximum(end - SPAN, self.begins[self.text_of[start]])
+
+        def holding(edges: np.ndarray) -> np.ndarray:
+            """Which windows hold one of these edges."""
+            steps = np.bincount(first[edges], minlength=self.n + 1) - np.bincount(start[edges] + 1, minlength=self.n + 1)
+            return np.cumsum(steps[:-1]) > 0
+
+        fits = np.arange(SPAN, self.n + SPAN) <= np.repeat(self.ends, self.ends - self.begins)
+        unsettled = holding(~closed)
+        return (np.flatnonzero(fits & holding(earlier) & ~unsettled),
+                np.flatnonzero(fits & (unsettled | ~holding(closed)) & ~holding(~shared)))
+
+
+def in_parts(texts: pa.Array) -> Iterator[tuple[slice, list[list[bytes]]]]:
+    """The words of some texts at a time, with the rows that they are."""
+    begin, waiting, size = 0, [], 0
+    for k, text in enumerate(texts, 1):
+        waiting.append((text.as_py() or "").encode().split())
+        size += len(waiting[-1])
+        if size >= WORDS_AT_ONCE or k == len(texts):
+            yield slice(begin, k), waiting
+            begin, waiting, size = k, [], 0
+
+
+def fields(column: pa.Array, rows: slice) -> dict[str, np.ndarray]:
+    """The structs in the lists of some rows as one array per field, and the ``row`` of each."""
+    part = column[rows]
+    structs = part.flatten()
+    sizes = part.value_lengths().fill_null(0).to_numpy()
+    return {"row": np.repeat(np.arange(len(part)), sizes),
+            **{f.name: structs.field(f.name).to_numpy(zero_copy_only=False) for f in structs.type}}
+
+
+def lists(sizes: list[np.ndarray], columns: tuple[list[np.ndarray], ...], kind: ArrayType) -> pa.Array:
     """An array of lists of structs from the structs' columns and the lists' sizes."""
     values = [pa.array(np.concatenate([np.empty(0, np.int64), *c])) for c in columns]
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32()),
                                     pa.StructArray.from_arrays(values, kind.elementType.names))
 
 
-def structs(column: pa.Array) -> Iterator[dict[str, np.ndarray]]:
-    """The structs in each list of a column, as one array per field; null lists are empty."""
-    fields = {f.name: column.values.field(f.name).to_numpy(zero_copy_only=False) for f in column.type.value_type}
-    bounds = column.offsets.to_numpy()
-    for k, present in enumerate(column.is_valid().to_pylist()):
-        part = slice(bounds[k], bounds[k + 1]) if present else slice(0, 0)
-        yield {name: values[part] for name, values in fields.items()}
-
-
 @F.arrow_udf(EDGES)
 def graph_edges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The edges of each text, each with a hash of the text from the edge before it to the one after it."""
-    known = WordHashes()
+    powers = [np.ones(1, np.uint64)] * 4
     for texts in batches:
         sizes, edges, around = [], [], []
-        for words in map(split, texts):
-            sizes.append(0)
-            if len(words) >= SPAN:
-                text = known.text(words)
-                start, end = text.edges()
-                edges.append(text.hashes(0, start, end))
-                around.append(text.hashes(1, np.r_[0, start][:len(start)], np.r_[end, text.n][1:][:len(end)]))
-                sizes[-1] = len(start)
+        for _, words in in_parts(texts):
+            part = Texts(words, powers)
+            start, end = part.edges()
+            text = part.text_of[start]
+            same = text[1:] == text[:-1]
+            outer_start, outer_end = part.begins[text], part.ends[text]
+            outer_start[1:][same], outer_end[:-1][same] = start[:-1][same], end[1:][same]
+            edges.append(part.hashes(0, start, end))
+            around.append(part.hashes(1, outer_start, outer_end))
+            sizes.append(np.bincount(text, minlength=len(words)))
         yield lists(sizes, (edges, around), EDGES)
 
 
-def judge_windows(text: Text, key: int | None, repeated: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows start that surely stand in an earlier document, and those that are still open.
-
-    ``repeated`` has the text's edges that occur in several documents. A
-    window that holds an edge of this document alone is in no other one. One
-    that holds closed edges only is in all documents that have the first of
-    them. Any other window is open.
-    """
-    start, end = text.edges()
-    at = np.arange(text.n - SPAN + 1)
-    first, last = np.searchsorted(start, at), np.searchsorted(end, at + SPAN, "right")
-
-    order = np.argsort(repeated["edge"])
-    edge, own = repeated["edge"][order], text.hashes(0, start, end)
-    where = np.minimum(np.searchsorted(edge, own), max(len(edge) - 1, 0))
-    if len(edge):
-        shared = edge[where] == own
-        closed = shared & repeated["closed"][order][where].astype(bool)
-        earlier = np.r_[closed & (repeated["least"][order][where] < key), False]
-    else:
-        shared = closed = np.zeros(len(own), bool)
-        earlier = np.zeros(len(own) + 1, bool)
-
-    def within(flags: np.ndarray) -> np.ndarray:
-        before = np.r_[0, np.cumsum(flags)]
-        return before[np.maximum(first, last)] > before[first]
-
-    settled = (last > first) & ~within(~closed)
-    return np.flatnonzero(settled & earlier[first]), np.flatnonzero(~settled & ~within(~shared))
-
-
 @F.arrow_udf(WINDOWS)
 def open_windows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The hashes of the distinct windows of each text that its edges do not settle."""
-    known = WordHashes()
+    powers = [np.ones(1, np.uint64)] * 4
     for keys, texts, repeated in batches:
         sizes, a, b = [], [], []
-        for key, words, edges in zip(keys, map(split, texts), structs(repeated)):
-            sizes.append(0)
-            if len(words) >= SPAN:
-                text = known.text(words)
-                at = judge_windows(text, key.as_py(), edges)[1]
-                distinct, one = np.unique(text.hashes(0, at, at + SPAN), return_index=True)
-                a.append(distinct)
-                b.append(text.hashes(1, at[one], at[one] + SPAN))
-                sizes[-1] = len(distinct)
+        for rows, words in in_parts(texts):
+            part = Texts(words, powers)
+            at = part.judge_windows(keys[rows].to_numpy(), fields(repeated, rows))[1]
+            text, window = part.text_of[at], part.hashes(0, at, at + SPAN)
+            order = np.lexsort((window, text))
+            at, text, window = at[order], text[order], window[order]
+            new = np.r_[True, (text[1:] != text[:-1]) | (window[1:] != window[:-1])][:len(at)]
+            a.append(window[new])
+            b.append(part.hashes(1, at[new], at[new] + SPAN))
+            sizes.append(np.bincount(text[new], minlength=len(words)))
         yield lists(sizes, (a, b), WINDOWS)
 
 
 @F.arrow_udf(RESULT)
 def without_repeats(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text without the words that repeated windows cover."""
-    known = WordHashes()
+    powers = [np.ones(1, np.uint64)] * 4
     for keys, texts, repeated, earlier in batches:
-        rows = []
-        for key, words, edges, found in zip(keys, map(split, texts), structs(repeated), structs(earlier)):
-            steps = np.zeros(len(words) + 1, np.int64)
-            if len(words) >= SPAN and len(edges["edge"]) + len(found["a"]):
-                text = known.text(words)
-                settled, at = judge_windows(text, key.as_py(), edges)
-                # Each hash is looked up by itself. Finding those of two different windows is as unlikely as a collision.
-                at = at[np.isin(text.hashes(0, at, at + SPAN), found["a"])
-                        & np.isin(text.hashes(1, at, at + SPAN), found["b"])]
-                for starts in (settled, at):
-                    steps[starts] += 1
-                    steps[starts + SPAN] -= 1
+        results = []
+        for rows, words in in_parts(texts):
+            part, found = Texts(words, powers), fields(earlier, rows)
+            settled, at = part.judge_windows(keys[rows].fill_null(0).to_numpy(), fields(repeated, rows))
+            # Windows are looked up per text, and each hash by itself: finding those of two different windows is as unlikely as a collision.
+            for which, column in enumerate("ab"):
+                own = part.hashes(which, at, at + SPAN) + part.text_of[at] * PER_TEXT
+                at = at[np.isin(own, found[column] + found["row"] * PER_TEXT)]
+            steps = np.zeros(part.n + 1, np.int64)
+            for starts in (settled, at):
+                steps[starts] += 1
+                steps[starts + SPAN] -= 1
             covered = np.cumsum(steps[:-1]) > 0
-            bounds = np.flatnonzero(np.diff(np.r_[False, covered, False])).tolist()
-            rows.append((len(words), int(covered.sum()), b" ".join(compress(words, ~covered)).decode(),
-                         [(s, e - s) for s, e in zip(bounds[::2], bounds[1::2])]))
-        yield pa.array(rows, to_arrow_type(RESULT))
+            removed = np.bincount(part.text_of[covered], minlength=len(words)).tolist()
+            for own, begin, end, n in zip(words, part.begins, part.ends, removed):
+                spans = []
+                if n:
+                    gone = covered[begin:end]
+                    bounds = np.flatnonzero(np.diff(np.r_[False, gone, False])).tolist()
+                    spans = [(s, e - s) for s, e in zip(bounds[::2], bounds[1::2])]
+                results.append((len(own), n, b" ".join(compress(own, ~gone) if n else own).decode(), spans))
+        yield pa.array(results, to_arrow_type(RESULT))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", name: str = "deduplicated") -> DataFrame:
