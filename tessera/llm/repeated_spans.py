@@ -4,12 +4,12 @@ A passage counts from ``SPAN`` words on. The words of all documents form a
 sparse De Bruijn graph: some word triples, picked by their hash alone, are its
 nodes, and the text from one picked triple to the next is an edge. Most edges
 occur in one document only, and no window of words around one of them repeats.
-The rest form paths. Where an edge is followed, or preceded, by the same edge
-in every document, the path has no branch: who has the one edge also has the
-other. So the first document of an edge settles all windows of words along such
-a path at once. Only windows across several branches, and those at the ends of
-a path, are compared one by one, by their exact words and the first document
-in which they stand.
+Of the rest, an edge is closed if its neighbours on both sides are the same in
+every document. Consecutive closed edges form a path without branches: who has
+one of them has them all, so the first document of an edge settles all windows
+of words along the path at once. Only windows at branches and at the ends of
+paths are compared one by one, by their exact words and the first document in
+which they stand.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from tessera.llm.common import corpus_job, documents, free_name, small_batches
 
@@ -41,7 +42,7 @@ def _struct(**fields) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-EDGES = ArrayType(_struct(edge=LongType(), before=LongType(), after=LongType()))
+EDGES = ArrayType(_struct(edge=LongType(), around=LongType()))
 WINDOWS = ArrayType(_struct(a=LongType(), b=LongType()))
 RESULT = _struct(n_words=LongType(), n_removed=LongType(), kept=StringType(),
                  removed=ArrayType(_struct(start=LongType(), length=LongType())))
@@ -93,41 +94,52 @@ class Texts:
         """Where windows start that surely stand in an earlier document, and those that are still open.
 
         ``repeated`` has the texts' edges that occur in several documents. A
-        window that holds an edge of one document alone is in no other one. If
-        the path from one of its edges has no branch up to both ends of the
-        window, the documents with that edge are those with the window. Any
-        other window is open.
+        window that holds an edge of one document alone is in no other one. One
+        that holds closed edges only is in all documents that have the first of
+        them. Any other window is open.
         """
         start, end = self.edges()
-        n, none = len(start), np.zeros(len(start), bool)
-        shared, one_before, one_after, earlier = none, none, none, none
+        inside = end - start <= SPAN
+        start, end = start[inside], end[inside]
+        shared = closed = earlier = np.zeros(len(start), bool)
         if len(repeated["edge"]):
             edge, one = np.unique(repeated["edge"], return_index=True)
             own = self.hashes(0, start, end)
             where = np.minimum(np.searchsorted(edge, own), len(edge) - 1)
             shared = edge[where] == own
-            one_before, one_after = (shared & repeated[c][one][where].astype(bool) for c in ("one_before", "one_after"))
-            earlier = shared & (repeated["least"][one][where] < keys[self.text_of[start]])
-
-        at = np.flatnonzero(np.arange(SPAN, self.n + SPAN) <= np.repeat(self.ends, self.ends - self.begins))
-        marks = np.zeros((2, self.n + 1), np.int64)
-        marks[0, start + 1] = marks[1, end] = 1
-        first, after = np.cumsum(marks[0])[at], np.cumsum(marks[1])[at + SPAN]  # of the edges in each window
-        holds, number = after > first, np.arange(n)
-        lone = np.r_[0, np.cumsum(~shared)]
-        lone = holds & (lone[np.maximum(after, first)] > lone[first])
-        branch_after = np.r_[-1, np.maximum.accumulate(np.where(one_after, -1, number))]  # the last one before each edge
-        branch_before = np.r_[np.minimum.accumulate(np.where(one_before, n, number)[::-1])[::-1], n]  # the next one from each edge
-        pivot = np.maximum(branch_after[after] + 1, first)
-        settled = holds & (pivot < after) & (pivot < branch_before[first])
-        return at[settled & np.r_[earlier, False][np.minimum(pivot, n)]], at[~settled & ~lone]
+            closed = shared & repeated["closed"][one][where].astype(bool)
+            earlier = closed & (repeated["least"][one][where] < keys[self.text_of[start]])
+        first = np.maximum(end - SPAN, self.begins[self.text_of[start]])
+
+        def holding(edges: np.ndarray) -> np.ndarray:
+            """Which windows hold one of these edges."""
+            steps = np.bincount(first[edges], minlength=self.n + 1) - np.bincount(start[edges] + 1, minlength=self.n + 1)
+            return np.cumsum(steps[:-1]) > 0
+
+        fits = np.arange(SPAN, self.n + SPAN) <= np.repeat(self.ends, self.ends - self.begins)
+        unsettled = holding(~closed)
+        return (np.flatnonzero(fits & holding(earlier) & ~unsettled),
+                np.flatnonzero(fits & (unsettled | ~holding(closed)) & ~holding(~shared)))
+
+
+@F.arrow_udf(BinaryType())
+def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each text compressed, which takes half the room that it takes in a shuffle otherwise."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for texts in batches:
+        yield pa.array([pack((text.as_py() or "").encode()) for text in texts], pa.binary())
+
+
+def unpacked(texts: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text.as_py()) for text in texts], pa.binary())
 
 
 def in_parts(texts: pa.Array) -> Iterator[tuple[slice, list[list[bytes]]]]:
-    """The words of some texts at a time, with the rows that they are."""
+    """The words of some texts in UTF-8 at a time, with the rows that they are."""
     begin, waiting, size = 0, [], 0
     for k, text in enumerate(texts, 1):
-        waiting.append((text.as_py() or "").encode().split())
+        waiting.append((text.as_py() or b"").split())
         size += len(waiting[-1])
         if size >= WORDS_AT_ONCE or k == len(texts):
             yield slice(begin, k), waiting
@@ -152,21 +164,21 @@ def lists(sizes: list[np.ndarray], columns: tuple[list[np.ndarray], ...], kind:
 
 @F.arrow_udf(EDGES)
 def graph_edges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The edges of each text, each with a hash of it and the edge before it, and one of it and the edge after it."""
+    """The edges of each text, each with a hash of the text from the edge before it to the one after it."""
     powers = [np.ones(1, np.uint64)] * 4
     for texts in batches:
-        sizes, columns = [], ([], [], [])
-        for _, words in in_parts(texts):
+        sizes, edges, around = [], [], []
+        for _, words in in_parts(texts.cast(pa.binary())):
             part = Texts(words, powers)
             start, end = part.edges()
             text = part.text_of[start]
             same = text[1:] == text[:-1]
             outer_start, outer_end = part.begins[text], part.ends[text]
             outer_start[1:][same], outer_end[:-1][same] = start[:-1][same], end[1:][same]
-            for column, stretch in zip(columns, ((0, start, end), (1, outer_start, end), (1, start, outer_end))):
-                column.append(part.hashes(*stretch))
+            edges.append(part.hashes(0, start, end))
+            around.append(part.hashes(1, outer_start, outer_end))
             sizes.append(np.bincount(text, minlength=len(words)))
-        yield lists(sizes, columns, EDGES)
+        yield lists(sizes, (edges, around), EDGES)
 
 
 @F.arrow_udf(WINDOWS)
@@ -175,7 +187,7 @@ def open_windows(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iter
     powers = [np.ones(1, np.uint64)] * 4
     for keys, texts, repeated in batches:
         sizes, a, b = [], [], []
-        for rows, words in in_parts(texts):
+        for rows, words in in_parts(unpacked(texts)):
             part = Texts(words, powers)
             at = part.judge_windows(keys[rows].to_numpy(), fields(repeated, rows))[1]
             text, window = part.text_of[at], part.hashes(0, at, at + SPAN)
@@ -194,7 +206,7 @@ def without_repeats(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Arr
     powers = [np.ones(1, np.uint64)] * 4
     for keys, texts, repeated, earlier in batches:
         results = []
-        for rows, words in in_parts(texts):
+        for rows, words in in_parts(unpacked(texts)):
             part, found = Texts(words, powers), fields(earlier, rows)
             settled, at = part.judge_windows(keys[rows].fill_null(0).to_numpy(), fields(repeated, rows))
             # Windows are looked up per text, and each hash by itself: finding those of two different windows is as unlikely as a collision.
@@ -218,7 +230,10 @@ def without_repeats(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Arr
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", name: str = "deduplicated") -> DataFrame:
-    """``docs`` with a struct column ``name``: ``n_words``, ``n_removed``, the ``kept`` text and the ``removed`` stretches.
+    """``docs`` with only the words that no earlier document has in the same passage, joined by one space.
+
+    The struct column ``name`` tells ``n_words``, ``n_removed`` and the
+    ``removed`` stretches of words.
 
     A word is removed if a window of ``SPAN`` words around it also stands in a
     document with a smaller ``key``, a long number. So the first document with
@@ -228,17 +243,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", nam
     """
     small_batches(docs.sparkSession)
     repeated, earlier = free_name(docs, "_repeated"), free_name(docs, "_earlier")
-    keyed = docs.where(F.col(key).isNotNull())
+    has_key = F.col(key).isNotNull()
 
-    edges = keyed.select(F.col(key).alias("key"), F.explode(graph_edges(text)).alias("e")).select("key", "e.*")
+    edges = docs.where(has_key).select(F.col(key).alias("key"), F.explode(graph_edges(text)).alias("e")).select("key", "e.*")
     shared = (edges.groupBy("edge")
               .agg(F.min("key").alias("least"), F.max("key").alias("last"),
-                   (F.min("before") == F.max("before")).alias("one_before"),
-                   (F.min("after") == F.max("after")).alias("one_after"))
+                   (F.min("around") == F.max("around")).alias("closed"))
               .where("least < last").drop("last"))
     of_text = (edges.select("key", "edge").join(shared, "edge").groupBy(F.col("key").alias(key))
-               .agg(F.collect_list(F.struct("edge", "least", "one_before", "one_after")).alias(repeated)))
-    joined = keyed.join(of_text, key, "left")
+               .agg(F.collect_list(F.struct("edge", "least", "closed")).alias(repeated)))
+    docs = docs.withColumn(text, packed(text))
+    joined = docs.where(has_key).join(of_text, key, "left")
 
     windows = (joined.select(F.col(key).alias("key"), F.explode(open_windows(key, text, repeated)).alias("w"))
                .select("key", "w.*"))
@@ -248,10 +263,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", nam
                .agg(F.collect_list(F.struct("a", "b")).alias(earlier)))
     joined = joined.join(of_text, key, "left")
 
-    alone = docs.where(F.col(key).isNull()).select("*", *(
+    alone = docs.where(~has_key).select("*", *(
         F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in (repeated, earlier)))
     return (joined.select(*alone.columns).union(alone)
-            .withColumn(name, without_repeats(key, text, repeated, earlier)).drop(repeated, earlier))
+            .withColumn(name, without_repeats(key, text, repeated, earlier)).drop(repeated, earlier)
+            .withColumn(text, F.col(name)["kept"]).withColumn(name, F.col(name).dropFields("kept")))
 
 
 @corpus_job
@@ -259,4 +275,4 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the rest."""
     docs = remove_repeats(documents(spark, base_dir).select("doc_id", "text"))
     return docs.select("doc_id", "deduplicated.n_words", "deduplicated.n_removed",
-                       F.sha2(F.col("deduplicated.kept").cast("binary"), 256).alias("kept_sha256"))
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

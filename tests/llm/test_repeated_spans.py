@@ -44,16 +44,16 @@ def test_kept_words_equal_brute_force(spark):
         rows += [(-5, same), (900, same), (901, same + "three"), (902, loop), (903, loop[:200]), (904, None), (905, ""),
                  (906, "\x0b"), (None, same), (None, None), (900, same), rows[0]]
         docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, _repeated string")
-        found = r.remove_repeats(docs.repartition(5)).select("doc_id", "_repeated", "deduplicated.*").collect()
+        found = r.remove_repeats(docs.repartition(5)).select("doc_id", "text", "_repeated", "deduplicated.*").collect()
         expected = sorted((repr(i), " ".join(w.decode() for w in words), len((t or "").encode().split()))
                           for (i, t), words in zip(rows, kept_by_hand(rows)))
-        assert sorted((repr(x.doc_id), x.kept, x.n_words) for x in found) == expected
-        assert all(x.n_removed == sum(s.length for s in x.removed) == x.n_words - len(x.kept.encode().split()) for x in found)
+        assert sorted((repr(x.doc_id), x.text, x.n_words) for x in found) == expected
+        assert all(x.n_removed == sum(s.length for s in x.removed) == x.n_words - len(x.text.encode().split()) for x in found)
     assert r.remove_repeats(docs.limit(0)).count() == 0
 
 
 def test_every_document_is_compared(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where(F.col("doc_id") % 3 == 0)
     rows = [(x.doc_id, x.text) for x in docs.select("doc_id", "text").collect()]
-    found = {x.doc_id: x.deduplicated.kept for x in r.remove_repeats(docs).collect()}
+    found = {x.doc_id: x.text for x in r.remove_repeats(docs).collect()}
     assert found == {i: b" ".join(words).decode() for (i, _), words in zip(rows, kept_by_hand(rows))}
