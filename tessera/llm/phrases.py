@@ -5,9 +5,9 @@ longest windows: every word with the four after it, padded where a piece of
 text ends. A rollup over the five columns then sums the windows that share
 their first words, which gives all shorter phrases too.
 
-Most windows are unique, so two passes look first for words, and then for pairs
-of neighbours, that are frequent enough to be part of a phrase. Windows end
-before the first pair that is not. The frequent ones are kept as bits at the
+Most windows are unique, so words, pairs and triples are first looked at by
+themselves: a phrase can be frequent only if all its parts are. Windows end
+before the first part that is not. The frequent parts are kept as bits at the
 place of their hash in a table of fixed size. Two of them may share a bit,
 which makes a window longer than it need be but never too short.
 """
@@ -29,7 +29,9 @@ from tessera.llm.common import corpus_job, documents, small_batches, stored
 #: Words in the longest phrase, and how often a phrase must occur.
 LONGEST = 5
 LEAST = 100
-#: Bits in the table of frequent words or pairs, as a power of two: 16 MB.
+#: Sequences of up to so many words are first looked at by themselves.
+TABLES = 3
+#: Bits in each table of frequent sequences, as a power of two: 16 MB.
 TABLE_BITS = 27
 #: Texts are counted together up to about this many letters.
 LETTERS_AT_ONCE = 2_000_000
@@ -53,18 +55,30 @@ class Part:
         codes = np.concatenate(codes)
         self.codes = codes[codes >= 0]
         spelt = sorted((k, lang, word) for lang, known in numbers.items() for word, k in known.items() if k > 0)
-        self.langs = pa.array(["", *(lang for _, lang, _ in spelt)])
-        self.words = pa.array(["", *(word.decode() for _, _, word in spelt)])
-        self.spelt = spelt
-
-    def hashes(self) -> np.ndarray:
-        """A hash of each number's language and word, the same as ``word_hash`` gives."""
-        return np.fromiter((0, *(xxh64_intdigest(lang.encode() + b"\n" + word, 42) for _, lang, word in self.spelt)),
-                           np.uint64, len(self.words))
-
-
-def word_hash() -> Column:
-    return F.xxhash64(F.concat("lang", F.lit("\n"), "word"))
+        self.words = [b"", *(word for _, _, word in spelt)]
+        self.langs = [*numbers]
+        places = {lang: k for k, lang in enumerate(numbers)}
+        self.lang_of = np.array([0, *(places[lang] for _, lang, _ in spelt)])
+        self.hashes = np.fromiter((0, *(xxh64_intdigest(lang.encode() + b"\n" + word) for _, lang, word in spelt)),
+                                  np.uint64, len(self.words))
+
+    def sequences(self, tables: list[np.ndarray], length: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each number of words up to ``length``, where sequences start that can be frequent, and a hash of the last ones.
+
+        A sequence can be frequent if its first and its last words are, and if
+        the table of its length, where there is one, has it.
+        """
+        likely, of_word = self.codes > 0, self.hashes[self.codes]
+        found, hashes = [likely], of_word
+        for n in range(1, length):
+            if n <= len(tables):
+                bit = hashes >> np.uint64(64 - TABLE_BITS)
+                likely &= (tables[n - 1][bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+            likely = likely[:-1] & likely[1:]
+            hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + of_word[n:]
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            found.append(likely)
+        return found, hashes
 
 
 def counted(docs: DataFrame, of_part, schema: str) -> DataFrame:
@@ -86,75 +100,66 @@ def counted(docs: DataFrame, of_part, schema: str) -> DataFrame:
 
 
 def bit_table(hashes: DataFrame) -> np.ndarray:
-    """A bit for each value of the only column, at the place that its upper bits name. It has the same size for any number of values."""
-    bit = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - TABLE_BITS)
-    cells = (hashes.select(F.shiftrightunsigned(bit, 6).alias("cell"), F.expr("1L").alias("one"), bit.alias("bit"))
+    """A bit for each value of the column ``hash``, at the place that its upper bits name; the size is the same for any number of values."""
+    bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    cells = (hashes.select(F.shiftrightunsigned(bit, 6).alias("cell"), F.lit(1).cast("long").alias("one"), bit.alias("bit"))
              .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(one, cast(bit % 64 as int))")).alias("bits")).toArrow())
     table = np.zeros(1 << TABLE_BITS - 6, np.int64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return table.view(np.uint64)
 
 
-def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - TABLE_BITS)
-    return table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
-
-
-def pair_hashes(of_word: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A hash of each word and the one after it."""
-    mixed = of_word[codes[:-1]] * np.uint64(0x9E3779B97F4A7C15) + of_word[codes[1:]]
-    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def count_words(part: Part) -> list[pa.Array]:
-    times = np.bincount(part.codes, minlength=len(part.words))[1:]
-    return [part.langs[1:], part.words[1:], pa.array(times)]
-
-
-def count_pairs(words: np.ndarray):
+def count_sequences(tables: list[np.ndarray]):
+    """Counts sequences one word longer than the last table's, if their shorter parts are frequent."""
     def of_part(part: Part) -> list[pa.Array]:
-        of_word = part.hashes()
-        often = (in_table(words, of_word) & (np.arange(len(of_word)) > 0))[part.codes]
-        pairs, times = np.unique(pair_hashes(of_word, part.codes)[often[:-1] & often[1:]], return_counts=True)
-        return [pa.array(pairs.view(np.int64)), pa.array(times)]
+        found, hashes = part.sequences(tables, len(tables) + 1)
+        distinct, times = np.unique(hashes[found[-1]], return_counts=True)
+        return [pa.array(distinct.view(np.int64)), pa.array(times)]
 
     return of_part
 
 
-def count_windows(words: np.ndarray, pairs: np.ndarray):
+def count_windows(tables: list[np.ndarray]):
+    """Counts the longest window from each word on, in which infrequent words and all after them are padding."""
     def of_part(part: Part) -> list[pa.Array]:
-        of_word, codes = part.hashes(), part.codes
-        often = (in_table(words, of_word) & (np.arange(len(of_word)) > 0))[codes]
-        joined = np.r_[often[:-1] & often[1:] & in_table(pairs, pair_hashes(of_word, codes)), False]
-        at = np.flatnonzero(often)
-        columns, key, goes_on = [codes[at]], codes[at], np.ones(len(at), bool)
+        codes, n = part.codes, len(part.words)
+        found, _ = part.sequences(tables, LONGEST)
+        # A first word that is infrequent still tells its language.
+        first = np.where(found[0], codes, n + part.lang_of[codes])
+        long = np.r_[found[1], np.zeros(len(codes) - len(found[1]), bool)]
+        alone = np.bincount(first[(codes > 0) & ~long], minlength=n + len(part.langs))
+        short = np.flatnonzero(alone)
+        at = np.flatnonzero(long)
+        columns, key = [first[at]], first[at]
         for k in range(1, LONGEST):
-            goes_on &= joined[np.minimum(at + k - 1, len(codes) - 1)]
-            columns.append(np.where(goes_on, codes[np.minimum(at + k, len(codes) - 1)], 0))
-            key = np.unique(key * len(of_word) + columns[-1], return_inverse=True)[1]
+            inside = at < len(found[k])
+            inside[inside] = found[k][at[inside]]
+            columns.append(np.where(inside, codes[np.minimum(at + k, len(codes) - 1)], 0))
+            key = np.unique(key * n + columns[-1], return_inverse=True)[1]
         _, one, times = np.unique(key, return_index=True, return_counts=True)
-        return [part.langs.take(pa.array(columns[0][one])), *(part.words.take(pa.array(c[one])) for c in columns), pa.array(times)]
+        columns = [np.r_[short, columns[0][one]], *(np.r_[np.zeros_like(short), c[one]] for c in columns[1:])]
+        langs = np.r_[part.lang_of, np.arange(len(part.langs))][columns[0]]
+        words = pa.array([*part.words, *[b""] * len(part.langs)], pa.binary()).cast(pa.string())
+        return [pa.array(part.langs).take(pa.array(langs)), *(words.take(pa.array(c)) for c in columns),
+                pa.array(np.r_[alone[short], times])]
 
     return of_part
 
 
-def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """``lang``, ``word``, ``n`` for all words, and ``lang``, ``words``, ``phrase``, ``f`` for phrases found ``least`` times."""
-    words = stored(counted(docs, count_words, "lang string, word string, n long")
-                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
-    word_table = bit_table(words.where(F.col("n") >= least).select(word_hash()))
-    pairs = counted(docs, count_pairs(word_table), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pair_table = bit_table(pairs.where(F.col("n") >= least).select("pair"))
-    windows = counted(docs, count_windows(word_table, pair_table),
-                      ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
+def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """``lang``, ``words`` and ``f``: how often each phrase occurs that is found ``least`` times. That of no words is the number of all words."""
+    tables: list[np.ndarray] = []
+    for _ in range(TABLES):
+        sequences = counted(docs, count_sequences(tables), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        tables.append(bit_table(sequences.where(F.col("n") >= least)))
+    windows = counted(docs, count_windows(tables), ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
     # Columns that are rolled up are null, padding is empty. A phrase ends in neither.
-    phrase = F.filter(F.array(*WORDS), lambda w: w.isNotNull())
-    phrases = (windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
-               .rollup("lang", *WORDS).agg(F.sum("n").alias("f"))
-               .where((F.col("f") >= least) & F.col("w1").isNotNull())
-               .select("lang", phrase.alias("words"), "f").where(F.element_at("words", -1) != "")
-               .select("lang", "words", F.array_join("words", " ").alias("phrase"), "f"))
-    return words, stored(phrases, "phrase-counts")
+    words = F.filter(F.array(*WORDS), lambda w: w.isNotNull())
+    return stored(windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+                  .rollup("lang", *WORDS).agg(F.sum("n").alias("f"))
+                  .select("lang", words.alias("words"), "f").where("lang is not null")
+                  .where((F.size("words") == 0) | (F.col("f") >= least) & (F.get("words", F.size("words") - 1) != "")),
+                  "phrase-counts")
 
 
 def lift(a: Column, n: Column, left: Column, right: Column) -> Column:
@@ -178,8 +183,8 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = 2000, share: in
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    words, phrases = phrase_counts(rows, least)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases = phrase_counts(rows, least).withColumn("phrase", F.array_join("words", " "))
+    totals = phrases.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
     candidates = phrases.where(F.size("words") > 1)
 
     part = phrases.select("lang", "phrase", "f")
