@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
@@ -27,6 +28,8 @@ CAPACITY = 1024
 #: The id that ends every document.
 END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary, for texts whose white space is too long for the faster encoder.
+VOCABULARY_FILE = "byte_bpe_50k.json"
 SPECIAL_IDS = {"<|endoftext|>": 50256}
 #: How text is split before byte pairs are merged.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -44,6 +47,21 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_IDS)
 
 
+@lru_cache(1)
+def patient_encoding(path: str) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    try:
+        return encoding(os.path.join(folder, RANKS_FILE)).encode(text, allowed_special="all")
+    except ValueError:  # a run of white space beyond what its regular expression can hold
+        return patient_encoding(os.path.join(folder, VOCABULARY_FILE)).encode(text, add_special_tokens=False).ids
+
+
 def cut(n_tokens: int, capacity: int) -> list[int]:
     """Where the pieces of a document start. Only the first may be shorter than ``capacity``."""
     first = n_tokens % capacity or capacity
@@ -59,11 +77,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     use the folder named by the environment variable ``TOKENIZER_DIR``.
     """
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)).encode
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         for texts in batches:
             ends, rows = [0], []
             for text in texts:
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", folder), END_ID], "<u4")
                 starts = cut(len(ids), capacity)
                 for i, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((i, start, stop - start, ids[start:stop].tobytes()))

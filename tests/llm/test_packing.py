@@ -64,3 +64,15 @@ def test_pieces_and_places(spark):
         used[r.sequence_id] = r.offset + r.length
     assert max(used.values()) <= packing.CAPACITY
     assert packing.pack(spark, docs.limit(0), "").count() == 0
+
+
+def test_very_long_white_space(spark):
+    texts = [f"a{c * 1_000_000}b" for c in (" ", "\n")]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {i: b"" for i in range(len(texts))}
+    for r in packing.token_pieces(docs).orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += r.token_ids
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(found[i], "<u4").tolist() == [*ids, 2]
