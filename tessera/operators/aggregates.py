@@ -19,14 +19,6 @@ def group_aggregate(df: DataFrame, keys: Sequence, aggs: Sequence[Column],
     return out.filter(having) if having is not None else out
 
 
-def summarize(df: DataFrame, col: str, where: Column | None = None) -> DataFrame:
-    """Whole-table count, sum, mean, median and sample standard deviation."""
-    src = df.filter(where) if where is not None else df
-    c = F.col(col)
-    return src.agg(F.count(c).alias("count"), F.sum(c).alias("sum"), F.avg(c).alias("mean"),
-                   F.median(c).alias("median"), F.stddev_samp(c).alias("stddev"))
-
-
 def describe_columns(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Count, mean, sample stddev, min, exact median and max of ``col`` per key."""
     c = F.col(col)
@@ -52,14 +44,6 @@ def conditional_aggregate(df: DataFrame, keys: Sequence, aggs: Mapping[str, Colu
     return df.groupBy(*keys).agg(*[c.alias(name) for name, c in aggs.items()])
 
 
-def percentiles(df: DataFrame, keys: Sequence, col: str, ps: Mapping[str, float]) -> DataFrame:
-    """Exact continuous percentiles (linear interpolation) per key, with n."""
-    c = F.col(col)
-    return (df.filter(c.isNotNull()).groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("n"),
-                   *[F.percentile(c, p).alias(name) for name, p in ps.items()]))
-
-
 def approx_quantiles(df: DataFrame, keys: Sequence, col: str, ps: Mapping[str, float],
                      accuracy: int = 10000) -> DataFrame:
     """Greenwald-Khanna quantiles: each result is an actual value of the group

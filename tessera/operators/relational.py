@@ -55,18 +55,6 @@ def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.na.drop(how="any", subset=list(cols) if cols else None)
 
 
-def conform_schema(df: DataFrame, schema) -> DataFrame:
-    """Cast to ``schema`` (a StructType): bad values become null, missing columns null."""
-    present = set(df.columns)
-    out = []
-    for field in schema.fields:
-        if field.name in present:
-            out.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*out)
-
-
 def sample_rows(df: DataFrame, key: ColumnLike, one_in: int) -> DataFrame:
     """Repeatable sample of about one key in ``one_in``.
 
@@ -79,21 +67,6 @@ def sample_rows(df: DataFrame, key: ColumnLike, one_in: int) -> DataFrame:
     return df.filter(k.isNotNull() & ((bucket % one_in) == 0))
 
 
-def key_lookup(df: DataFrame, keys: DataFrame, on: Sequence[str],
-               sort_col: str | None = None, lo=None, hi=None) -> DataFrame:
-    """Rows whose key is in ``keys``, optionally with ``lo <= sort_col < hi``.
-
-    A semi join: the key table is shuffled or broadcast by the planner
-    according to its measured size, never by a guess here.
-    """
-    out = df
-    if sort_col is not None and lo is not None:
-        out = out.filter(F.col(sort_col) >= lo)
-    if sort_col is not None and hi is not None:
-        out = out.filter(F.col(sort_col) < hi)
-    return out.join(keys.select(*on).distinct(), on=list(on), how="left_semi")
-
-
 EARTH_RADIUS_M = 6_371_000.0
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tessera.functions.common import fixed2_text, norm_lower, norm_upper, round_half_up
 from tessera.operators import aggregates as agg
 from tessera.operators import relational as rel
+from tessera.operators.quantiles import summarize
 from tessera.operators.windows import running_count
 from tessera.session import job, work_path
+from tessera.sources.catalog import publish
 from tessera.sources.tables import read_table, write_parquet
 
 
@@ -682,6 +684,36 @@ WHERE l.i IS NOT NULL
 """
 
 
+@job
+def delivered_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row on the totals of all delivered orders, with their exact median."""
+    orders = read_table(spark, base_dir, "order_docs").where(norm_lower("status") == "delivered")
+    found = summarize(orders, "total", F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers"))
+    return found.select("orders", "customers", F.col("sum").alias("revenue"), "mean", "median", "stddev",
+                        F.col("min").alias("min_total"), F.col("max").alias("max_total"))
+
+
+DELIVERED_ORDER_SUMMARY_SQL = """
+SELECT count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(total) AS revenue, avg(total) AS mean,
+       median(total) AS median, stddev_samp(total) AS stddev, min(total) AS min_total, max(total) AS max_total
+FROM order_docs WHERE lower(trim(status)) = 'delivered'
+"""
+
+
+def publish_catalog(spark: SparkSession, offers: list[DataFrame], report: str, name: str = "published_products") -> DataFrame:
+    """Offer versions of the product catalog in turn, numbered from 1, and return what readers of ``name`` then see.
+
+    ``report``, a new folder, tells for each version why it was refused, or
+    null if it was shown. At least one version must be sound.
+    """
+    outcome = []
+    for version, offer in enumerate(offers, 1):
+        refused = publish(offer, name, version, work_path(spark, f"catalog-version-{version}"), "product_id")
+        outcome.append((version, refused))
+    spark.createDataFrame(outcome, "version int, refused string").write.parquet(report)
+    return spark.table(name).select("product_id", "sku", "name", "category", "price", "stock", "version")
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "order_revenue_by_category",
@@ -706,4 +738,5 @@ QUERIES = (
     "nearby_customers",
     "account_feature_scaling",
     "sales_fact_table",
+    "delivered_order_summary",
 )

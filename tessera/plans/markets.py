@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import timeseries as ts
+from tessera.operators.turning_points import turning_points
 from tessera.session import job, work_path
-from tessera.sources.tables import read_table, write_parquet
+from tessera.sources.tables import materialized, read_table, write_parquet
 
 UTC = dt.timezone.utc
 
@@ -55,7 +56,23 @@ FROM (SELECT DISTINCT * FROM stock_bars) GROUP BY 1, 2
 """
 
 
+@job
+def price_turning_points(spark: SparkSession, base_dir: str, report: str | None = None) -> DataFrame:
+    """Highs and lows at which each symbol's closing price turned by one percent.
+
+    Bars without a usable price are set aside and written to ``report``, a new
+    folder, with the reason.
+    """
+    bars = read_table(spark, base_dir, "stock_bars").dropDuplicates(["symbol", "time"])
+    found = materialized(turning_points(bars, "symbol", "time", "close"), "turning-points")
+    (found.where("problem is not null").select(F.col("series").alias("symbol"), "time", F.col("value").alias("close"), "problem")
+     .write.parquet(report or work_path(spark, "bars-set-aside")))
+    return found.where("problem is null").select(
+        F.col("series").alias("symbol"), "time", "kind", F.col("value").alias("close"), "confirmed_at")
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "stock_daily_ohlcv",
+    "price_turning_points",
 )

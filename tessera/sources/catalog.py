@@ -1,10 +1,4 @@
-"""Tables by name and SQL, relational databases, and physical layouts.
-
-``write_partitioned`` lays a table out by a time chunk (and optional keys)
-with rows sorted inside each file, so later time-range reads prune whole
-folders and skip row groups by min/max statistics; ``compact`` rewrites a
-table into fewer, larger compressed files at a new path.
-"""
+"""Tables by name and SQL, published versions, relational databases, and compaction."""
 
 from __future__ import annotations
 
@@ -29,32 +23,21 @@ def sql(spark: SparkSession, query: str, params: Mapping[str, object] | None = N
     return spark.sql(query, args=dict(params or {}))
 
 
-def save_table(df: DataFrame, name: str, mode: str = "append", alias: str | None = None,
-               partition_by: Sequence[str] | None = None) -> None:
-    """Store ``df`` as a catalog table (append or overwrite), with an optional alias view."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
-    if alias:
-        df.sparkSession.table(name).createOrReplaceTempView(alias)
-
-
-def write_partitioned(df: DataFrame, path: str, time_col: str, chunk: str = "day",
-                      by: Sequence[str] | None = None, sort_by: Sequence[str] | None = None,
-                      compression: str = "zstd") -> str:
-    """Lay a table out in time chunks ('hour', 'day', 'month') and optional keys.
+def publish(df: DataFrame, name: str, version: int, path: str, key: str) -> str | None:
+    """Store ``df`` in the new folder ``path`` and let the view ``name`` show it from now on; return why not if it is refused.
 
-    Rows are clustered by the partition columns before the write so each
-    folder receives a few large files, and sorted inside files by
-    ``sort_by`` (default: the time column).
+    A version is refused if it has a ``key`` twice or none at all. Readers see
+    the old version until the new one is complete: replacing the view is one
+    step, and a query keeps the files that it began with.
     """
-    fmt = {"hour": "yyyy-MM-dd-HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}[chunk]
-    parts = ["chunk", *(by or [])]
-    laid = (df.withColumn("chunk", F.date_format(F.col(time_col), fmt))
-              .repartition(*parts).sortWithinPartitions(*(sort_by or [time_col])))
-    laid.write.mode("errorifexists").option("compression", compression).partitionBy(*parts).parquet(path)
-    return path
+    spark = df.sparkSession
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    twice = stored.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).orderBy(key).first()
+    if twice:
+        return f"{key} {twice[key]} occurs {twice['count']} times" if twice[key] is not None else f"{key} is null"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT *, {int(version)} AS version FROM parquet.`{path}`")
+    return None
 
 
 def compact(spark: SparkSession, src: str, dst: str, time_col: str | None = None,

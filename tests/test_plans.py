@@ -16,7 +16,7 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("job,needle", [
     (web.session_ttl_expire, "LessThanOrEqual(event_time"),
     (sensors.sensor_gapfill, "GreaterThanOrEqual(time"),
-    (logs.latency_percentiles, "IsNotNull(endpoint)"),
+    (logs.approx_latency_quantiles, "IsNotNull(endpoint)"),
     (commerce.revenue_leaderboard, "IsNotNull(revenue)"),
 ])
 def test_filters_reach_the_scan(spark, sf_dir, job, needle):
