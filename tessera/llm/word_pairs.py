@@ -12,12 +12,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tessera.llm.common import corpus_job, documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n")
 WORD_END = "</w>"
 #: Words, and stretches of text, whose ids a worker remembers before it starts anew.
 REMEMBERED = 600_000
 #: Words of one size whose trees change together.
 MERGED_TOGETHER = 4096
 NO_MERGE = 1 << 62
+#: Stands between the ids of two stretches of text.
+BREAK = b"\xff\xff\xff\xff"
 POSITION_BITS = 40
 
 
@@ -43,6 +45,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def parts(texts: pa.Array) -> list[str]:
+    """Texts without line feeds as a list. Splitting one long string is faster than making them one by one."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
+    return pc.binary_join(whole, "\n")[0].as_py().split("\n") if len(texts) else []
+
+
 class PairTrees:
     """Minimum trees over the merges of adjacent symbols: one tree a word, one leaf a pair.
 
@@ -82,7 +90,8 @@ class WordPairs:
         model = settings["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
+        tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
+        self.spelt = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = self.pair_keys(*np.array([(self.ids[a], self.ids[b]) for a, b in pairs]).T)
@@ -93,8 +102,10 @@ class WordPairs:
         letters = byte_letters()
         self.letter_ids = np.array([self.ids[c] for c in letters])
         self.last_ids = np.array([self.ids[c + WORD_END] for c in letters])
-        self.chunks: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {"": b""}
+        #: The ids of the line feed that parts two stretches, and of special tokens.
+        self.fixed = {"\n": BREAK, **{token: np.int32(i).tobytes() for token, i in self.special.items()}}
+        self.words: dict[str, bytes] = self.fixed.copy()
 
     @staticmethod
     def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,10 +154,10 @@ class WordPairs:
         ids, ends = symbols[kept].astype(np.int32).tobytes(), 4 * np.cumsum(kept.sum(axis=1))
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
-    def split(self, chunk: bytes) -> list[str]:
-        """The words and special tokens of a stretch of text without ASCII white space."""
+    def split(self, chunks: list[str]) -> list[str]:
+        """The words and special tokens of stretches of text without ASCII white space, with a line feed between two stretches."""
         found: list[str] = []
-        for part in self.specials.split(chunk.decode()):
+        for part in self.specials.split("\n".join(chunks)):
             if part in self.special:
                 found.append(part)
             else:
@@ -154,34 +165,57 @@ class WordPairs:
                 found += PIECES.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return found
 
-    def learn(self, chunks: set[bytes]) -> None:
+    def learn(self, chunks: list[str]) -> list[bytes]:
         """Remember the ids of stretches of text. New words are merged together with others of about their length."""
-        split = {c: self.split(c) for c in chunks}
-        by_size = defaultdict(list)
-        for word in {w for found in split.values() for w in found} - self.words.keys():
-            if word in self.special:
-                self.words[word] = np.int32(self.special[word]).tobytes()
-            else:
-                by_size[(len(word.encode()) + 1).bit_length()].append(word)
-        for words in by_size.values():
+        if not chunks:
+            return []
+        split = self.split(chunks)
+        new = [*{*split} - self.words.keys()]
+        spelt = [w.encode() for w in new]
+        sizes = np.frexp(np.fromiter(map(len, spelt), np.int64, len(new)) + 1)[1]
+        for size in np.unique(sizes):
+            words = np.flatnonzero(sizes == size).tolist()
             for i in range(0, len(words), MERGED_TOGETHER):
                 block = words[i:i + MERGED_TOGETHER]
-                self.words.update(zip(block, self.merge([w.encode() for w in block])))
-        for chunk, found in split.items():
-            self.chunks[chunk] = b"".join([self.words[w] for w in found])
+                self.words.update(zip([new[k] for k in block], self.merge([spelt[k] for k in block])))
+        # Ids are far below 2**24, so the mark can't appear within or between them.
+        ids = b"".join(map(self.words.__getitem__, split)).split(BREAK)
+        self.chunks.update(zip(chunks, ids))
+        return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts. White space always parts words, so stretches between it are remembered."""
-        for remembered in (self.chunks, self.words):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
-        stretches = [text.encode().split() for text in texts]
-        self.learn(set().union(*stretches) - self.chunks.keys())
-        return [b"".join([self.chunks[c] for c in found]) for found in stretches]
+        if len(self.chunks) > REMEMBERED:
+            self.chunks = {"": b""}
+        if len(self.words) > REMEMBERED:
+            self.words = self.fixed.copy()
+        stretches = pc.ascii_split_whitespace(texts)
+        each = stretches.flatten().dictionary_encode()
+        distinct = parts(each.dictionary)
+        found = [*map(self.chunks.get, distinct)]
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(new, self.learn([distinct[k] for k in new])):
+            found[k] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = each.indices.to_numpy()
+        # Each stretch's ids lie together in ``known``; they are put in the order of the texts at once.
+        known, begins = np.frombuffer(b"".join(found), np.int32), np.cumsum(sizes) - sizes
+        ends = np.r_[0, np.cumsum(sizes[which])]
+        ids = known[np.arange(ends[-1]) + np.repeat(begins[which] - ends[:-1], sizes[which])]
+        words = np.r_[0, np.cumsum(stretches.value_lengths().to_numpy())]
+        return pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(ids))
 
-    def decode(self, ids: list[int]) -> str:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        return [ids.values.to_numpy().tobytes() for ids in self.encode_column(pa.array(texts, pa.string()))]
+
+    def decode_column(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' text with their word ends, parted by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        lengths = np.r_[0, np.cumsum(ids.value_lengths().to_numpy())]
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), self.spelt.take(ids.flatten())), " ")
+
+    def decode(self, ids: list[int]) -> str:
+        return self.decode_column(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @lru_cache(1)
@@ -198,9 +232,7 @@ def encoder(tokenizer_dir: str | None = None):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = load(tokenizer_dir)
         for texts in batches:
-            found = pairs.encode([t or "" for t in texts.to_pylist()])
-            ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pairs.encode_column(texts.fill_null(""))
 
     return F.arrow_udf(encode, ArrayType(IntegerType()))
 
@@ -210,7 +242,7 @@ def decoder(tokenizer_dir: str | None = None):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = load(tokenizer_dir)
         for ids in batches:
-            yield pa.array([pairs.decode(i.as_py() or []) for i in ids], pa.string())
+            yield pairs.decode_column(ids)
 
     return F.arrow_udf(decode, StringType())
 
