@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,6 +32,8 @@ LONGEST = 5
 LEAST = 100
 #: Sequences of up to so many words are first looked at by themselves.
 TABLES = 3
+#: Bits of a hash that tell sequences apart while they are counted. Two that share one seem more frequent, never less.
+HASH_BITS = 40
 #: Bits in each table of frequent sequences, as a power of two: 16 MB.
 TABLE_BITS = 27
 #: Texts are counted together up to about this many letters.
@@ -81,9 +84,10 @@ class Part:
         return found, hashes
 
 
-def counted(docs: DataFrame, of_part, schema: str) -> DataFrame:
-    """What ``of_part`` returns as columns for every part of ``docs``, which has a language and a text."""
+def counted(docs: DataFrame, count_part, tables: list[bytes], schema: str) -> DataFrame:
+    """What ``count_part``, given the tables, returns as columns for every part of ``docs``, which has a language and a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_part = count_part(unpacked(tables))
         names = [column.split()[0] for column in schema.split(",")]
         waiting, size = [], 0
         for batch in batches:
@@ -99,21 +103,29 @@ def counted(docs: DataFrame, of_part, schema: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def bit_table(hashes: DataFrame) -> np.ndarray:
-    """A bit for each value of the column ``hash``, at the place that its upper bits name; the size is the same for any number of values."""
-    bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+def bit_table(hashes: DataFrame) -> bytes:
+    """A bit for each value of the column ``hash``, at the place that its upper bits name.
+
+    The table has the same size for any number of values. It is compressed, as
+    it goes to every executor.
+    """
+    bit = F.shiftrightunsigned("hash", HASH_BITS - TABLE_BITS)
     cells = (hashes.select(F.shiftrightunsigned(bit, 6).alias("cell"), F.lit(1).cast("long").alias("one"), bit.alias("bit"))
              .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(one, cast(bit % 64 as int))")).alias("bits")).toArrow())
     table = np.zeros(1 << TABLE_BITS - 6, np.int64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return table.view(np.uint64)
+    return zstandard.compress(table.tobytes())
+
+
+def unpacked(tables: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(table), np.uint64) for table in tables]
 
 
 def count_sequences(tables: list[np.ndarray]):
     """Counts sequences one word longer than the last table's, if their shorter parts are frequent."""
     def of_part(part: Part) -> list[pa.Array]:
         found, hashes = part.sequences(tables, len(tables) + 1)
-        distinct, times = np.unique(hashes[found[-1]], return_counts=True)
+        distinct, times = np.unique(hashes[found[-1]] >> np.uint64(64 - HASH_BITS), return_counts=True)
         return [pa.array(distinct.view(np.int64)), pa.array(times)]
 
     return of_part
@@ -148,11 +160,11 @@ def count_windows(tables: list[np.ndarray]):
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """``lang``, ``words`` and ``f``: how often each phrase occurs that is found ``least`` times. That of no words is the number of all words."""
-    tables: list[np.ndarray] = []
+    tables: list[bytes] = []
     for _ in range(TABLES):
-        sequences = counted(docs, count_sequences(tables), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        sequences = counted(docs, count_sequences, [*tables], "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
         tables.append(bit_table(sequences.where(F.col("n") >= least)))
-    windows = counted(docs, count_windows(tables), ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
+    windows = counted(docs, count_windows, tables, ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
     # Columns that are rolled up are null, padding is empty. A phrase ends in neither.
     words = F.filter(F.array(*WORDS), lambda w: w.isNotNull())
     return stored(windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
