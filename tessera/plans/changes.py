@@ -92,11 +92,14 @@ def change_counts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 @job
-def account_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The next account snapshot after the change feed, written as a new table version."""
-    snap = accounts(spark, base_dir)
-    path = write_parquet(apply_account_changes(snap, change_feed(spark, base_dir)),
-                         work_path(spark, "accounts_next"))
+def account_change_apply(spark: SparkSession, base_dir: str, report: str | None = None) -> DataFrame:
+    """The next account snapshot after the change feed, written as a new table version.
+
+    How many changes of each kind applied goes to the new folder ``report``.
+    """
+    snap, feed = accounts(spark, base_dir), change_feed(spark, base_dir)
+    path = write_parquet(apply_account_changes(snap, feed), work_path(spark, "accounts_next"))
+    change_counts(snap, feed).write.parquet(report or work_path(spark, "accounts_next_counts"))
     return spark.read.parquet(path).select(*ACCOUNT_COLS)
 
 

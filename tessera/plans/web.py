@@ -22,7 +22,7 @@ from tessera.operators import rollups
 from tessera.operators.metrics import metric_summary
 from tessera.operators.windows import keep_last, running_count, sessionize
 from tessera.session import job, work_path
-from tessera.sources.tables import read_table, table_path, write_parquet
+from tessera.sources.tables import materialized, read_table, table_path, write_counts, write_parquet
 
 EVENT_TYPES = ["page_view", "click", "add_to_cart", "purchase", "signup", "search", "error"]
 
@@ -286,9 +286,10 @@ def ingest_web_events(spark: SparkSession, raw_path: str, out_path: str) -> tupl
 
 
 @job
-def web_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean, deduplicated event table written by :func:`ingest_web_events`."""
-    clean, _ = ingest_web_events(spark, table_path(base_dir, "web_events"), work_path(spark, "web_event_ingest"))
+def web_event_ingest(spark: SparkSession, base_dir: str, report: str | None = None) -> DataFrame:
+    """The clean, deduplicated event table written by :func:`ingest_web_events`; its counts go to the new folder ``report``."""
+    clean, counts = ingest_web_events(spark, table_path(base_dir, "web_events"), work_path(spark, "web_event_ingest"))
+    write_counts(spark, counts, report or work_path(spark, "web_event_ingest_counts"))
     return clean
 
 
@@ -302,10 +303,15 @@ WHERE lower(trim(event_type)) IN ('page_view', 'click', 'add_to_cart', 'purchase
 """
 
 
+def valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised events without invalid rows, redeliveries included."""
+    raw = spark.read.schema(WEB_EVENT_SCHEMA).parquet(table_path(base_dir, "web_events"))
+    return normalize_events(raw).filter(quarantine_reason().isNull())
+
+
 def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaning of :func:`ingest_web_events` as a lazy plan (no write)."""
-    raw = spark.read.schema(WEB_EVENT_SCHEMA).parquet(table_path(base_dir, "web_events"))
-    return (normalize_events(raw).filter(quarantine_reason().isNull()).dropDuplicates(["event_id"]))
+    return valid_events(spark, base_dir).dropDuplicates(["event_id"])
 
 
 # --------------------------------------------------------------- rollups
@@ -323,34 +329,42 @@ def hourly_partials(batch: DataFrame):
 
 
 def merge_hourly_batch(spark: SparkSession, stored: dict | None, batch: DataFrame, path: str) -> dict:
-    """Merge one batch of clean events into the stored hourly rollup.
+    """Merge one batch of valid events into the stored hourly rollup.
 
-    The stored rollup is a map from month to the folder holding that month's
-    current partial sums and distinct members. Only the batch is
-    aggregated, only the months it touches are read and rewritten (to
-    ``path``), and the returned map points those months at the new folder;
-    other months are not touched.
+    The stored rollup maps each month to the folder of its current partial sums
+    and distinct members, and to all folders with ids of its events. Events
+    that an earlier batch had are left out, so batches may overlap. Only months
+    with new events are read and rewritten (to ``path``), and only the ids of
+    the batch's months are compared.
     """
     month = F.date_format("event_date", "yyyy-MM")
-    fresh = hourly_partials(batch)
-    months = sorted(r[0] for r in fresh[0].select(month).distinct().collect())
     handle = dict(stored or {})
-    touched = {m: handle[m] for m in months if m in handle}
+    batch = materialized(batch.dropDuplicates(["event_id"]).withColumn("month", month), "hourly_batch")
+    months = [r[0] for r in batch.select("month").distinct().collect()]
+    known = [f"{folder}/ids/month={m}" for m in months if m in handle for folder in handle[m][1]]
+    if known:
+        batch = materialized(batch.join(spark.read.schema("event_id string").parquet(*known), "event_id", "left_anti"),
+                             "hourly_batch")
+        months = [r[0] for r in batch.select("month").distinct().collect()]
+    if not months:
+        return handle
+    write_parquet(batch.select("event_id", "month"), f"{path}/ids", partition_by=["month"])
+    touched = {m: handle[m][0] for m in months if m in handle}
     previous = None
     if touched:
         previous = (spark.read.parquet(*[f"{p}/partials/month={m}" for m, p in touched.items()]),
                     spark.read.parquet(*[f"{p}/members/month={m}" for m, p in touched.items()]))
-    state = rollups.merge_exact(previous, fresh, HOURLY_KEYS, ["event_count", "duration_sum", "duration_n"])
+    state = rollups.merge_exact(previous, hourly_partials(batch.drop("month")), HOURLY_KEYS,
+                                ["event_count", "duration_sum", "duration_n"])
     state = (state[0].withColumn("month", month), state[1].withColumn("month", month))
     rollups.write_state(spark, state, path, partition_by=["month"])
-    handle.update({m: path for m in months})
-    return handle
+    return handle | {m: (path, [*handle.get(m, (None, []))[1], path]) for m in months}
 
 
 def finish_hourly(spark: SparkSession, handle: dict) -> DataFrame:
     """Final hourly rows from the stored partial sums and distinct members."""
-    partials = spark.read.parquet(*[f"{p}/partials/month={m}" for m, p in handle.items()])
-    members = spark.read.parquet(*[f"{p}/members/month={m}" for m, p in handle.items()])
+    partials = spark.read.parquet(*[f"{p}/partials/month={m}" for m, (p, _) in handle.items()])
+    members = spark.read.parquet(*[f"{p}/members/month={m}" for m, (p, _) in handle.items()])
     out = rollups.finish_exact((partials, members), HOURLY_KEYS,
                                {"users": "unique_users", "sessions": "unique_sessions"})
     return out.select(
@@ -363,18 +377,16 @@ def finish_hourly(spark: SparkSession, handle: dict) -> DataFrame:
 def hourly_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly event statistics per country and type as a stored, mergeable rollup.
 
-    Clean events arrive in two batches by ingest time (before and after the
-    median ingest day); the second is merged into the rollup stored by the
-    first, distinct users and sessions included.
+    Events arrive in two batches by ingest time (before and after the median
+    ingest day), each with its redeliveries; the second is merged into the
+    rollup stored by the first, distinct users and sessions included.
     """
-    clean = clean_events(spark, base_dir).select("event_id", "event_date", "event_time", "ingest_time",
-                                                 "country", "event_type", "user_id", "session_id", "duration_sec")
+    events = valid_events(spark, base_dir).select("event_id", "event_date", "event_time", "ingest_time",
+                                                  "country", "event_type", "user_id", "session_id", "duration_sec")
     cut = F.lit(dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc))
-    first = clean.filter(F.col("ingest_time") < cut)
-    second = clean.filter(~(F.col("ingest_time") < cut))
     root = work_path(spark, "hourly_event_rollup")
-    state = merge_hourly_batch(spark, None, first, f"{root}/v1")
-    state = merge_hourly_batch(spark, state, second, f"{root}/v2")
+    state = merge_hourly_batch(spark, None, events.filter(F.col("ingest_time") < cut), f"{root}/v1")
+    state = merge_hourly_batch(spark, state, events.filter(~(F.col("ingest_time") < cut)), f"{root}/v2")
     return finish_hourly(spark, state)
 
 

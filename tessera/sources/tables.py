@@ -40,3 +40,8 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Write counts as rows ``kind``, ``rows`` to the new folder ``path``."""
+    spark.createDataFrame([*counts.items()], "kind string, rows long").coalesce(1).write.parquet(path)

@@ -60,6 +60,17 @@ def test_hourly_rollup_merge_equals_single_batch(spark, sf_dir, tmp_path):
     assert one.exceptAll(merged).count() == 0 and merged.exceptAll(one).count() == 0
 
 
+def test_hourly_rollup_counts_redeliveries_in_later_batches_once(spark, sf_dir, tmp_path):
+    events = web.valid_events(spark, sf_dir)
+    one = web.hourly_event_rollup(spark, sf_dir)
+    parts = events.randomSplit([0.4, 0.3, 0.3], seed=5)
+    state = None
+    for i, part in enumerate([parts[0], parts[1].union(parts[0].limit(500)), parts[0], parts[2].union(parts[1])]):
+        state = web.merge_hourly_batch(spark, state, part, str(tmp_path / f"v{i}"))
+    merged = web.finish_hourly(spark, state)
+    assert one.exceptAll(merged).count() == 0 and merged.exceptAll(one).count() == 0
+
+
 def test_sketch_merge_day_by_day_equals_one_shot(spark, sf_dir):
     from tessera.operators import rollups
     daily = web.daily_sketch_batches(spark, sf_dir).persist()
