@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Rows for each writing task, in files. A task holds much more than a file, so few files are cut short where one task ends.
 FILES_PER_TASK = 4
@@ -49,6 +50,10 @@ def footer_statistics(spark: SparkSession, path: str, folders: Sequence[str], ra
     return rows.join(files, list(folders))
 
 
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class KeyedStore:
     """An event table in folders by day and by a hash of its key, for lookups of some keys within some time."""
@@ -57,25 +62,24 @@ class KeyedStore:
     key: str
     time: str
     buckets: int
+    schema: StructType
 
     @classmethod
     def write(cls, df: DataFrame, path: str, key: str, time: str, rows_per_file: int = 1_000_000) -> KeyedStore:
         """Store ``df`` once; there are as many buckets as an average day needs files."""
         day = F.to_date(time)
         size = df.agg(F.count("*").alias("rows"), F.count_distinct(day).alias("days")).first()
-        store = cls(path, key, time, size["rows"] // (rows_per_file * max(size["days"], 1)) + 1)
-        placed = df.withColumn("_day", day).withColumn("_bucket", store.bucket(F.col(key)))
+        buckets = size["rows"] // (rows_per_file * max(size["days"], 1)) + 1
+        placed = df.withColumn("_day", day).withColumn("_bucket", bucket_of(F.col(key), buckets))
+        store = cls(path, key, time, buckets, placed.schema)
         write_in_ranges(placed, path, ["_day", "_bucket"], [key, time], rows_per_file)
         return store
 
-    def bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
     def candidates(self, keys: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
         """The rows from ``start`` to before ``end`` in all buckets that can hold one of ``keys``; no other folder is opened."""
-        wanted = [r[0] for r in keys.select(self.bucket(F.col(self.key))).distinct().collect()]
+        wanted = [r[0] for r in keys.select(bucket_of(F.col(self.key), self.buckets)).distinct().collect()]
         last = (end - dt.timedelta(microseconds=1)).date()
-        return (keys.sparkSession.read.parquet(self.path)
+        return (keys.sparkSession.read.schema(self.schema).parquet(self.path)
                 .where(F.col("_day").between(F.lit(start.date()), F.lit(last)) & F.col("_bucket").isin(wanted))
                 .where((F.col(self.time) >= F.lit(start)) & (F.col(self.time) < F.lit(end))).drop("_day", "_bucket"))
 

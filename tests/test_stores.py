@@ -81,3 +81,10 @@ def test_lookup_opens_few_files_and_equals_a_filter(spark):
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
     opened = scan.metrics().get("numFiles").get().value()
     assert 0 < opened < 0.1 * len(spark.read.parquet(store.path).inputFiles())
+
+
+def test_lookup_in_an_empty_store(spark):
+    events = spark.createDataFrame([], "user_id long, event_time timestamp")
+    store = KeyedStore.write(events, work_path(spark, "test-keyed"), "user_id", "event_time")
+    found = store.lookup(spark.range(3).withColumnRenamed("id", "user_id"), dt.datetime(2026, 2, 3, tzinfo=UTC), dt.datetime(2026, 2, 5, tzinfo=UTC))
+    assert found.columns == events.columns and found.count() == 0
