@@ -139,3 +139,28 @@ def last_before(df: DataFrame, keys: Sequence[str], order: str, value: Column, s
     return (inner.join(carry, [*keys, "__slice"], "left")
                  .withColumn(name, F.coalesce("__in", "__carry"))
                  .drop("__slice", "__val", "__in", "__carry"))
+
+
+def latest_within(rows: DataFrame, events: DataFrame, key: str, time: str, values: Sequence[str], days: int) -> DataFrame:
+    """``rows`` with ``event``: the latest event of the same ``key`` in the ``days`` days up to ``time``, or null.
+
+    Both tables have ``key`` and ``time``, never null. ``event`` is a struct of
+    ``at`` and ``values``; of events at one time the one with the least values
+    counts. Rows are compared only with events of their own day. Of each earlier
+    day one event is enough, so a very active key forms no pairs.
+    """
+    moments = (events.groupBy(key, time).agg(F.min(F.struct(*values)).alias("v"))
+               .select(key, time, F.struct(F.col(time).alias("at"), "v.*").alias("event")))
+    both = (rows.withColumn("is_row", F.lit(True))
+            .unionByName(moments.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+            .withColumn("day", F.to_date(time)))
+    so_far = Window.partitionBy(key, "day").orderBy(time, "is_row").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = both.withColumn("event", F.last("event", ignorenulls=True).over(so_far)).filter("is_row")
+    later_days = F.transform(F.sequence(F.lit(1), F.lit(days)), lambda n: F.date_add("day", n))
+    earlier = (moments.groupBy(key, F.to_date(time).alias("day")).agg(F.max("event").alias("event"))
+               .select(key, "event", F.explode(later_days).alias("day"))
+               .groupBy(key, "day").agg(F.max("event").alias("earlier")))
+    found = F.coalesce("event", "earlier")
+    return (same_day.join(earlier, [key, "day"], "left")
+            .withColumn("event", F.when(found["at"] > F.col(time) - F.make_dt_interval(F.lit(days)), found))
+            .select(*rows.columns, "event"))

@@ -8,7 +8,7 @@ Change rows that share (user_id, seq) are redeliveries and count once; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.common import norm_lower
@@ -315,6 +315,40 @@ def account_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_versions(accounts(spark, base_dir), change_feed(spark, base_dir))
 
 
+def accounts_as_of(orders: DataFrame, versions: DataFrame, slot_days: int = 30) -> DataFrame:
+    """Each order with the version of its customer's account that held at ``order_date``.
+
+    Versions and orders meet on the user and a slot of ``slot_days`` days, so
+    that neither a long history nor a customer with very many orders is
+    compared as a whole. If several versions held, the greatest counts.
+    """
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(time)) / slot_days).cast("int")
+
+    first, last = (orders.agg(f(slot("order_date"))).scalar() for f in (F.min, F.max))
+    spans = (versions.select("user_id", "version", "status", "country", "revenue", "valid_from", "valid_to",
+                             F.greatest(slot("valid_from"), first).alias("from_slot"),
+                             F.least(slot("valid_to"), last).alias("to_slot"))
+             .filter("from_slot <= to_slot")
+             .withColumn("slot", F.explode(F.sequence("from_slot", "to_slot"))))
+    placed = orders.withColumn("slot", slot("order_date"))
+    held = ((placed.customer_id == spans.user_id) & (placed.slot == spans.slot)
+            & (placed.order_date >= spans.valid_from)
+            & (spans.valid_to.isNull() | (placed.order_date < spans.valid_to)))
+    account = F.when(F.col("version").isNotNull(), F.struct("version", "status", "country", "revenue"))
+    return (placed.join(spans, held, "left").groupBy("order_id", "customer_id", "order_date", "total")
+            .agg(F.max(account).alias("account"))
+            .select("order_id", "customer_id", "order_date", "total", "account.version",
+                    *[F.col(f"account.{c}").alias(f"account_{c}") for c in ("status", "country", "revenue")]))
+
+
+@job
+def order_account_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its customer's account as it stood when the order was placed."""
+    orders = read_table(spark, base_dir, "order_docs").select("order_id", "customer_id", "order_date", "total")
+    return accounts_as_of(orders, account_versions(accounts(spark, base_dir), change_feed(spark, base_dir)))
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "account_change_apply",
@@ -326,4 +360,5 @@ QUERIES = (
     "signed_row_collapse",
     "account_email_compare_and_set",
     "account_version_history",
+    "order_account_as_of",
 )

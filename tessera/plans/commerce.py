@@ -714,6 +714,48 @@ def publish_catalog(spark: SparkSession, offers: list[DataFrame], report: str, n
     return spark.table(name).select("product_id", "sku", "name", "category", "price", "stock", "version")
 
 
+def basket_rules(baskets: DataFrame) -> DataFrame:
+    """How often each two products share a basket, against how often they would by chance.
+
+    ``baskets`` has one row per basket with the sorted distinct ``products``.
+    Pairs form inside each row, and only their counts are shuffled.
+    """
+    total = baskets.agg(F.count("*").cast("double")).scalar()
+    alone = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+             .select("product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("baskets")))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"baskets_{side}")),
+                           f"product_{side}")
+    both = F.col("baskets")
+    return pairs.withColumn("total", total).select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", (both / F.col("total")).alias("support"),
+        (both / F.col("baskets_a")).alias("confidence_ab"), (both / F.col("baskets_b")).alias("confidence_ba"),
+        (both * F.col("total") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))
+
+
+@job
+def product_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together in an order, with support, confidence and lift."""
+    ids = F.filter("items.product_id", lambda p: p.isNotNull())
+    baskets = read_table(spark, base_dir, "order_docs").select(F.array_sort(F.array_distinct(ids)).alias("products"))
+    return basket_rules(baskets.filter(F.size("products") > 0))
+
+
+PRODUCT_BASKET_RULES_SQL = """
+WITH i AS (SELECT DISTINCT order_id, item.product_id AS p FROM (SELECT order_id, unnest(items) AS item FROM order_docs)
+           WHERE item.product_id IS NOT NULL),
+t AS (SELECT count(DISTINCT order_id) AS n FROM i),
+s AS (SELECT p, count(*) AS n FROM i GROUP BY 1),
+c AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS baskets
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, sa.n AS baskets_a, sb.n AS baskets_b, baskets / t.n AS support,
+       baskets / sa.n AS confidence_ab, baskets / sb.n AS confidence_ba, baskets * t.n / (sa.n * sb.n) AS lift
+FROM c JOIN s sa ON sa.p = product_a JOIN s sb ON sb.p = product_b, t
+"""
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "order_revenue_by_category",
@@ -739,4 +781,5 @@ QUERIES = (
     "account_feature_scaling",
     "sales_fact_table",
     "delivered_order_summary",
+    "product_basket_rules",
 )

@@ -9,6 +9,7 @@ are normalised before grouping.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -603,6 +604,40 @@ FROM g LEFT JOIN a ON a.cohort_week = g.cohort_week AND a.week = g.cohort_week +
 """
 
 
+@F.udf(T.DoubleType())
+def two_sided_p(z):
+    """Chance of a standard normal value at least as far from zero; Spark has no such function."""
+    return None if z is None else math.erfc(abs(z) / math.sqrt(2))
+
+
+def compare_variants(users: DataFrame) -> DataFrame:
+    """Conversion of variants A and B per action, with a two-proportion z-test.
+
+    ``users`` has one row per user with ``in_b`` and the set of ``actions``
+    taken. Each user also counts once under a null action, which gives the
+    size of both variants in the same pass.
+    """
+    counts = (users.select("in_b", F.explode(F.array_append("actions", F.lit(None))).alias("action"))
+              .groupBy("action").agg(F.count_if(~F.col("in_b")).alias("a"), F.count_if("in_b").alias("b")))
+    everyone = Window.partitionBy(F.lit(0))  # one row per action
+    sizes = {f"users_{v}": F.max(F.when(F.col("action").isNull(), F.col(v))).over(everyone) for v in "ab"}
+    rates = counts.withColumns(sizes).filter("action IS NOT NULL").withColumns(
+        {f"rate_{v}": F.try_divide(v, f"users_{v}") for v in "ab"})
+    pooled = (F.col("a") + F.col("b")) / (F.col("users_a") + F.col("users_b"))
+    spread = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "users_a") + F.try_divide(F.lit(1), "users_b")))
+    return (rates.withColumn("z", F.try_divide(F.col("rate_b") - F.col("rate_a"), spread))
+            .select("action", "users_a", "users_b", F.col("a").alias("converted_a"), F.col("b").alias("converted_b"),
+                    "rate_a", "rate_b", "z", two_sided_p("z").alias("p_value")))
+
+
+@job
+def ab_test_result(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per action, the share of users who took it in each variant. Odd user ids saw variant B."""
+    users = (read_table(spark, base_dir, "web_events").filter("user_id IS NOT NULL")
+             .groupBy("user_id").agg(F.collect_set(norm_lower("event_type")).alias("actions")))
+    return compare_variants(users.withColumn("in_b", F.col("user_id") % 2 != 0))
+
+
 # The named jobs of this module, each a function of (spark, base_dir).
 QUERIES = (
     "event_type_pivot",
@@ -621,4 +656,5 @@ QUERIES = (
     "web_sessionize",
     "page_time_summary",
     "user_retention_cohorts",
+    "ab_test_result",
 )

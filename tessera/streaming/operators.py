@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.timeseries import _ORIGIN_US
-from tessera.streaming.messages import previous_version, write_batch
+from tessera.streaming.messages import previous_version, write_batch, written_batches
 
 
 def window_start_offset(width: dt.timedelta) -> str:
@@ -72,7 +72,7 @@ def dead_letter(batch: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]
 
 
 def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], schema,
-                      buckets: int = 64) -> tuple[Callable[[DataFrame, int], None], Callable]:
+                      buckets: int = 64, choose: Callable = F.max_by) -> tuple[Callable[[DataFrame, int], None], Callable]:
     """A replay-safe ``foreachBatch`` sink keeping the latest row per key.
 
     The table is split into ``buckets`` hash buckets of the key. Batch ``n``
@@ -80,8 +80,8 @@ def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], sche
     previous versions, latest by ``order`` wins) under ``data/batch=n`` and
     writes a manifest naming the current version of every bucket; a
     replayed batch starts from the manifest of the batch before it, so it
-    writes the same files again. Returns the sink and a reader of the
-    current table.
+    writes the same files again. With ``choose=F.min_by`` the first row by
+    ``order`` wins instead. Returns the sink and a reader of the current table.
     """
     cols = [f.name for f in schema.fields]
     rest = [c for c in cols if c not in keys]
@@ -90,11 +90,7 @@ def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], sche
         return df.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
     def manifest(spark, before: int | None) -> dict[int, int]:
-        try:
-            m = spark.read.parquet(f"{root}/manifest")
-            ids = [r[0] for r in m.select("batch").distinct().collect() if before is None or r[0] < before]
-        except Exception:
-            return {}
+        ids = [b for b in written_batches(spark, f"{root}/manifest") if before is None or b < before]
         if not ids:
             return {}
         rows = spark.read.parquet(f"{root}/manifest/batch={max(ids)}").collect()
@@ -112,7 +108,7 @@ def keyed_upsert_sink(root: str, keys: Sequence[str], order: Sequence[str], sche
         both = fresh
         if old:
             both = bucket_of(spark.read.schema(schema).parquet(*old)).unionByName(fresh)
-        latest = (both.groupBy("__bucket", *keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("m"))
+        latest = (both.groupBy("__bucket", *keys).agg(choose(F.struct(*rest), F.struct(*order)).alias("m"))
                       .select("__bucket", *keys, "m.*"))
         latest.write.mode("overwrite").partitionBy("__bucket").parquet(f"{root}/data/batch={batch_id}")
         current.update({b: batch_id for b in touched})

@@ -16,7 +16,7 @@ from tessera.plans import messaging
 from tessera.sources.tables import table_path
 
 JOBS = ["retained_last_value", "event_window_stream", "user_event_running_counts", "stream_dedupe",
-        "sensor_stream_alerts", "order_message_landing"]
+        "sensor_stream_alerts", "order_message_landing", "order_last_touch_stream"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -53,7 +53,8 @@ def test_keyed_upsert_sink_replay_and_bucket_rewrites(spark, tmp_path):
     assert 1 <= len(touched) <= 2 and len(versions) >= len(touched)
 
 
-@pytest.mark.parametrize("job", [messaging.user_event_running_counts, messaging.sensor_stream_alerts])
+@pytest.mark.parametrize("job", [messaging.user_event_running_counts, messaging.sensor_stream_alerts,
+                                 messaging.order_last_touch_stream])
 def test_late_halves_and_folders_lose_no_record(spark, sf_dir, tmp_path, job):
     """Newer records first, then the older ones, from a table that is a folder of part files."""
     whole = rows_of_spark(job(spark, sf_dir))
