@@ -739,7 +739,7 @@ def basket_rules(baskets: DataFrame) -> DataFrame:
 def product_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products bought together in an order, with support, confidence and lift."""
     ids = F.filter("items.product_id", lambda p: p.isNotNull())
-    baskets = read_table(spark, base_dir, "order_docs").select(F.array_sort(F.array_distinct(ids)).alias("products"))
+    baskets = read_table(spark, base_dir, "order_docs").select(F.sort_array(F.array_distinct(ids)).alias("products"))
     return basket_rules(baskets.filter(F.size("products") > 0))
 
 
