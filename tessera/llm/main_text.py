@@ -41,21 +41,39 @@ ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3"}
 ANCHORED = HEADINGS | {"h4", "h5", "h6"}
 ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.I)
-#: Whole names in a class, id or role that mark an element as no part of the article.
-PLACE = r"(?:(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|global)[-_]+)?"
-PART = (r"(?:[-_]+(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|message"
-        r"|overlay|panel|posts?|articles?|stories|section|slot|thread|unit|widget|wrap|wrapper|banner|popup|modal|\d+))*")
-COMMENTS = re.compile(PLACE + r"(?:comments?|disqus|replies|respond)" + PART, re.I)
+#: Words in a class, id or role that mark an element as no part of the article, if all its other words are neutral.
+COMMENTS = re.compile(r"comments?|disqus|replies|respond", re.I)
 MARKS = re.compile(
-    PLACE + r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|cookies?|consent|notice|menu|nav|navbar|navigation"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|cookies?|consent|gdpr|notice|menu|nav|navbar|navigation"
     r"|breadcrumbs?|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|footer"
-    r"|masthead|contentinfo|complementary|dialog|alert|search)" + PART, re.I)
+    r"|masthead|contentinfo|complementary|dialog|alert|search", re.I)
+NEUTRAL = re.compile(
+    r"site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|global|user|reader|area|bar|block|box"
+    r"|buttons?|container|content|form|icons?|inner|items?|label|links?|list|message|overlay|panel|posts|articles?"
+    r"|stories|section|side|sign|up|slot|thread|unit|widget|wrap|wrapper|\d+", re.I)
+#: An article's own header holds its title, so only these names mark a header to leave out.
+SITE_HEADER = re.compile(r"(?:(?:site|top|main|global)[-_]*)?header(?:[-_]*(?:wrap|wrapper|container|inner|bar))?", re.I)
+COPYRIGHT = re.compile(r"\W*(?:\xa9|copyright\b|all rights reserved)", re.I)
+
+#: Elements that hold one piece of a text, and those that a text passes through between its pieces.
+CELLS = {"li", "td", "th", "dt", "dd"}
+PIECES = CELLS | ANCHORED | {"p", "blockquote", "pre", "figcaption", "caption"}
+PASSED = {"ul", "ol", "dl", "li", "dt", "dd", "table", "tbody", "thead", "tfoot", "tr", "blockquote", "figure"}
+
+
+def marked(name: str, mark: re.Pattern) -> bool:
+    """Whether a class name such as ``cookie-notice`` or ``user_comments`` says ``mark``, in any order of its words."""
+    words = [w for w in re.split(r"[-_]+", name.lower().replace("side-bar", "sidebar")) if w]
+    return any(mark.fullmatch(w) for w in words) and all(
+        mark.fullmatch(w) or MARKS.fullmatch(w) or NEUTRAL.fullmatch(w) for w in words)
 
 
 class Line(NamedTuple):
     text: str
     weight: int
     in_article: bool
+    element: str  # the block element around the text
+    box: int  # the element that holds it and its neighbours
 
 
 def names_of(attributes: str, with_id: bool) -> list[str]:
@@ -117,12 +135,21 @@ def lines_of(html: str) -> list[Line]:
     parts: list[str] = []
     weight = position = links = heading = 0
     articles: list[int] = []
+    blocks: list[int] = []  # open block elements
+    boxes = {-1: -1}
+    loose = ""  # a block element that is never closed, up to the next one
+
+    def box_in(i: int) -> int:
+        return boxes[i] if i >= 0 and tags[i][2].lower() in PASSED else i
 
     def close_line() -> None:
         nonlocal weight, heading
         text = " ".join(unescape("".join(parts)).split())
         if text or (lines and lines[-1].text):
-            lines.append(Line(text, max(weight, PROSE * heading) if text else 0, bool(articles)))
+            block = blocks[-1] if blocks else -1
+            element = loose or (tags[block][2].lower() if blocks else "")
+            lines.append(Line(text, max(weight, PROSE * heading) if text else 0, bool(articles), element,
+                              box_in(block) if loose else boxes[block]))
         parts.clear()
         weight = heading = 0
 
@@ -143,9 +170,9 @@ def lines_of(html: str) -> list[Line]:
             # The id of a heading, or of a section in the article, is a link target named after its subject.
             target = name in ANCHORED or (name == "section" and any(tags[a][2].lower() == body for a in articles))
             names = names_of(tag[3], not target) if tag[3] else []
-            comments = any(COMMENTS.fullmatch(n) for n in names)
+            comments = any(marked(n, COMMENTS) for n in names)
             unwanted = (comments or name in BOILERPLATE or (name == "header" and not articles)
-                        or any(MARKS.fullmatch(n) for n in names))
+                        or any(marked(n, MARKS) or (not articles and SITE_HEADER.fullmatch(n)) for n in names))
         if unwanted and not (i in ends and prose.needs(i, comments)):
             close_line()
             close_line()
@@ -163,35 +190,78 @@ def lines_of(html: str) -> list[Line]:
             elif name in ARTICLE:
                 articles.append(i)
             heading = int(name in HEADINGS and not closing)
+            loose = ""
+            while blocks and ends[blocks[-1]] <= i:
+                blocks.pop()
+            if not closing and i in ends:
+                boxes[i] = box_in(blocks[-1] if blocks else -1)
+                blocks.append(i)
+            elif not closing:
+                loose = name
         i += 1
     add(html[position:])
     close_line()
     return lines
 
 
+def runs_of(weights: list[int]) -> Iterator[tuple[int, int]]:
+    """Where lines surge to prose, up to the last line of prose before they dive."""
+    around = [sum(weights[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(weights))]
+    start = None
+    for i in range(len(weights) + 1):
+        if start is None:
+            if i < len(weights) and weights[i] >= PROSE:  # surge
+                start = i
+        elif i == len(weights) or around[i] < PROSE:  # dive
+            yield start, max(j for j in range(start, i) if weights[j] >= PROSE) + 1
+            start = None
+
+
+def one_text(before: Line, between: list[Line], after: Line) -> bool:
+    """Whether two runs are parts of one text: pieces in the same box, or parted by a table or a list only."""
+    if before.element in PIECES and after.element in PIECES and before.box == after.box:
+        return True
+    return all(x.element in CELLS and x.weight for x in between if x.text)
+
+
+def with_neighbours(lines: list[Line], start: int, end: int) -> tuple[int, int]:
+    """The run with the short paragraphs right before and after it that lie in the same box."""
+    def reach(edge: int, step: int) -> int:
+        i = edge + step
+        while 0 <= i < len(lines):
+            x = lines[i]
+            if x.text:
+                if (x.element not in PIECES or x.box != lines[edge].box or 2 * x.weight < len(x.text)
+                        or COPYRIGHT.match(x.text)):
+                    break
+                edge = i
+            i += step
+        return edge
+
+    return reach(start, -1), reach(end - 1, 1) + 1
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by blank lines; empty if the page has none.
 
     Where the page marks its article, lines elsewhere weigh nothing and every
-    line inside weighs as prose.
+    line inside weighs as prose. Elsewhere the heaviest run of prose counts,
+    with the tables, lists and short paragraphs that belong to it.
     """
     lines = lines_of(html)
-    if marked := any(x.in_article and x.text for x in lines):
-        weights = [max(x.weight, PROSE) if x.in_article and x.text else 0 for x in lines]
-    else:
-        weights = [x.weight for x in lines]
-    around = [sum(weights[max(0, i - WINDOW + 1):i + WINDOW]) for i in range(len(lines))]
-    best, best_weight, start = (0, 0), 0, None
-    for i in range(len(lines) + 1):
-        if start is None:
-            if i < len(lines) and weights[i] >= PROSE:  # surge
-                start = i
-        elif i == len(lines) or around[i] < PROSE:  # dive
-            end = max(j for j in range(start, i) if weights[j] >= PROSE) + 1
-            if (total := sum(weights[start:end])) > best_weight:
-                best, best_weight = (start, end), total
-            start = None
-    return "\n\n".join(x.text for x in lines[slice(*best)] if x.text and (x.in_article or not marked))
+    has_article = any(x.in_article and x.text for x in lines)
+    weights = [(max(x.weight, PROSE) if x.in_article and x.text else 0) if has_article else x.weight for x in lines]
+    joined: list[tuple[int, int]] = []
+    for start, end in runs_of(weights):
+        if joined and not has_article and one_text(lines[joined[-1][1] - 1], lines[joined[-1][1]:start], lines[start]):
+            start = joined.pop()[0]
+        joined.append((start, end))
+    if not joined:
+        return ""
+    start, end = max(joined, key=lambda run: sum(weights[slice(*run)]))
+    if not has_article:
+        start, end = with_neighbours(lines, start, end)
+    return "\n\n".join(x.text for x in lines[start:end] if x.text and (x.in_article or not has_article))
 
 
 @F.arrow_udf(StringType())

@@ -1,3 +1,7 @@
+import re
+
+import pytest
+
 from tessera.llm.main_text import main_text, page_text
 
 PROSE = "This sentence is long enough to count as prose by itself, and so it does."
@@ -41,6 +45,33 @@ def test_long_discussion_is_not_the_article():
     assert main_text(html) == f"Title\n\n{PROSE}"
 
 
+@pytest.mark.parametrize("middle", [
+    "<table>" + "<tr><td>a</td><td>1</td></tr>" * 3 + "</table>", "<ul>" + "<li>Item</li>" * 6 + "</ul>",
+    "<p>Yes.</p>" * 6, "<dl>" + "<dt>A<dd>B" * 3 + "</dl>"])
+def test_short_pieces_do_not_part_an_article(middle):
+    pieces = [x for x in re.split(r"<[^>]*>", middle) if x]
+    whole = "\n\n".join(["Short.", PROSE, *pieces, PROSE, "The end."])
+    text = f"<p>Short.</p><p>{PROSE}</p>{middle}<p>{PROSE}</p><p>The end.</p>"
+    menu = "<div>Home</div><div>News</div><ul><li><a href=x>About</a></li></ul>"
+    assert main_text(page(f"{menu}<div>{text}</div><div>Imprint</div>")) == whole
+    assert main_text(page(f"{menu}{text}<p>&copy; 2020 Somebody</p><div>Imprint</div>")) == whole
+
+
+def test_a_table_between_two_boxes():
+    html = page(f"<div><p>{PROSE}</p></div><table>{'<tr><td>1' * 7}</table><div><p>{PROSE}</p></div>")
+    assert main_text(html) == "\n\n".join([PROSE, *"1111111", PROSE])
+
+
+@pytest.mark.parametrize("name", [
+    "cookie-notice", "cookie-consent", "gdpr-notice", "newsletter-signup", "social-share", "ad-label", "user-comments",
+    "header", "site-header", "notice_cookies", "comments-section", "sidebar-left", "side-bar", "main-menu"])
+def test_names_of_other_parts(name):
+    part = f"<div class='{name}'><p>Not this. {PROSE}</p></div>"
+    text = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
+    assert main_text(page(f"{part}<div>{text}</div>{part}")) == f"Title\n\n{PROSE}\n\n{PROSE}"
+    assert main_text(page(f"{part}<div class='entry-header post-content has-{name}'>{text}</div>")).startswith("Title")
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p>") == main_text("<script>x") == ""
     assert main_text(f"<div class=ad><p>{PROSE}<a href='x") == PROSE
