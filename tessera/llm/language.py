@@ -27,6 +27,8 @@ GRAMS = (2, 3, 4)
 DIMENSIONS = 16
 #: Labelled documents per language that the model is fitted on, at most.
 SAMPLE = 400
+#: Share of right predictions that may score too low to count when the rejection threshold is set.
+UNSURE = 0.02
 UNKNOWN = "und"
 PREDICTION = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("accepted", BooleanType())])
@@ -111,9 +113,9 @@ def fit(counts: np.ndarray, labels: list[str], epochs: int = 60, rate: float = 2
 def calibrate(model: LanguageModel, counts: np.ndarray, wanted: np.ndarray) -> LanguageModel:
     """Choose the temperature that fits held-back documents best, and the rejection threshold.
 
-    The threshold lies at half the score of the least sure right prediction
-    there, and never above one half, so that only texts unlike any language
-    learned are rejected.
+    The threshold lies at half the score that all but ``UNSURE`` of the right
+    predictions there reach, and never above one half, so that only texts unlike
+    any language learned are rejected and no single text decides it.
     """
     def loss(temperature: float) -> float:
         tempered = LanguageModel(model.languages, model.scores / temperature, model.bias / temperature)
@@ -123,27 +125,27 @@ def calibrate(model: LanguageModel, counts: np.ndarray, wanted: np.ndarray) -> L
     fitted = LanguageModel(model.languages, (model.scores / best).astype(np.float32), model.bias / best)
     chances = fitted.probabilities(counts)
     right = chances.max(axis=1)[chances.argmax(axis=1) == wanted]
-    fitted.threshold = min(0.5, float(right.min()) / 2) if len(right) else 0.0
+    fitted.threshold = min(0.5, float(np.quantile(right, UNSURE)) / 2) if len(right) else 0.0
     return fitted
 
 
 def labelled_sample(docs: DataFrame, text: str, lang: str, per_language: int = SAMPLE) -> tuple[np.ndarray, list[str]]:
-    """Bucket counts and labels of up to ``per_language`` documents of each language, picked by hash."""
+    """Bucket counts and labels of up to ``per_language`` distinct texts of each language, picked by hash.
+
+    Hashes are ranked first and only the texts picked are fetched, so copies of
+    one text, however many, take one place.
+    """
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([subword_counts(t.as_py()).tobytes() for t in texts], pa.binary())
 
     usable = docs.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-    sizes = {r[0]: r[1] for r in docs.where(F.col(lang).isNotNull()).groupBy(lang).count().collect()}
-    # A generous draw by hash first, so that only a few texts are ranked.
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 3 * per_language / n)))) \
-        if sizes else F.create_map(F.lit(""), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
-    ranked = (usable.withColumn("_draw", draw).where(F.col("_draw") <= share[F.col(lang)])
-              .select(text, lang, "_draw").distinct()
-              .withColumn("_rank", F.row_number().over(Window.partitionBy(lang).orderBy("_draw", text)))
-              .where(F.col("_rank") <= per_language))
-    rows = ranked.select(lang, F.arrow_udf(count, BinaryType())(text)).collect()
+    hashed = usable.select(text, lang, F.xxhash64(text).alias("_draw"))
+    picked = (hashed.select(lang, "_draw").distinct()
+              .withColumn("_rank", F.row_number().over(Window.partitionBy(lang).orderBy("_draw")))
+              .where(F.col("_rank") <= per_language).drop("_rank"))
+    texts = hashed.join(picked, [lang, "_draw"]).groupBy(lang, "_draw").agg(F.min(text).alias(text))
+    rows = texts.orderBy(lang, "_draw").select(lang, F.arrow_udf(count, BinaryType())(text)).collect()
     counts = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.float32).reshape(-1, BUCKETS)
     return counts, [r[0] for r in rows]
 

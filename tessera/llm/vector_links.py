@@ -10,6 +10,7 @@ the limit is found with the wanted chance and closer ones more surely.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ COSINE = 0.93
 SAMPLE = 10_000
 #: Chance to find a pair whose cosine is right at the limit.
 RECALL = 0.99
+#: Tables at most. If they would not reach the recall, their keys get shorter.
+TABLES = 500
 #: Vectors wanted in a bucket, and those compared at once when one is larger.
 BUCKET, BLOCK = 32, 512
 
@@ -71,12 +74,15 @@ def fit_codes(sample: np.ndarray, largest: int, cosine: float = COSINE, recall:
     moved = cosine * sample + np.sqrt(1 - cosine**2) * noise / length
     same = ((moved - centre) @ projection > 0) == (centred @ projection > 0)
     width = int(min(n_bits, max(1, np.ceil(np.log2(max(largest, 2) / BUCKET)))))
-    tables, missed = [], np.ones(len(sample))
-    while missed.mean() > 1 - recall and len(tables) < 500:
-        chosen = rng.permutation(n_bits)[:width]
-        tables.append(chosen)
-        missed = missed * ~same[:, chosen].all(axis=1)
-    return Codes(centre, projection, np.array(tables))
+    while True:
+        tables, missed = [], np.ones(len(sample))
+        while missed.mean() > 1 - recall and len(tables) < TABLES:
+            chosen = rng.permutation(n_bits)[:width]
+            tables.append(chosen)
+            missed = missed * ~same[:, chosen].all(axis=1)
+        if missed.mean() <= 1 - recall:
+            return Codes(centre, projection, np.array(tables, int))
+        width -= 1  # fewer bits agree more often; with none, all vectors of a label meet
 
 
 def link_blocks(table: pa.Table, cosine: float) -> pa.Table:
@@ -117,27 +123,11 @@ def link_blocks(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "links", "least"])
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPLE) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for a table ``vec_id, embedding, label``.
+def links_within(distinct: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """Links between distinct vectors of one length: ``id, links, least`` as ``link_blocks`` gives them.
 
-    Equal vectors of a label are searched once and count as many links as they
-    have rows. Vectors without a label, and those that are null, zero, not
-    finite or of another length than most, link with nothing. A repeated
-    ``vec_id`` keeps one row each. Large buckets are compared block by block.
+    Large buckets are compared block by block.
     """
-    spark = vectors.sparkSession
-    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = F.col("label").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select("vec_id", "embedding", "label").withColumn("usable", F.coalesce(usable, F.lit(False)))
-    distinct = stored(
-        rows.where("usable and vec_id is not null").groupBy(F.col("label").cast("long").alias("label"), "embedding")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    sizes = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    distinct = distinct.where(F.size("embedding") == sizes["n"])
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
     picked = distinct.orderBy(F.xxhash64("embedding"), "id").limit(sample).select("embedding").toPandas()["embedding"]
     codes = fit_codes(unit(np.stack(picked).astype(np.float64)), largest, cosine)
@@ -157,9 +147,32 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAM
               .select("id", "copies", F.col("embedding").alias("vector"), "keys", *place, "chunk",
                       F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
     groups = max(1, coded.count() * len(codes.tables) // 4096)
-    found = stored(
+    return stored(
         blocks.groupBy(F.pmod(F.xxhash64(*place, "low", "high"), F.lit(groups)).alias("group"))
         .applyInArrow(lambda t: link_blocks(t, cosine), "id long, links long, least long"), "vector-links")
+
+
+def linked_vectors(vectors: DataFrame, cosine: float = COSINE, sample: int = SAMPLE) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for a table ``vec_id, embedding, label``.
+
+    Equal vectors of a label are searched once and count as many links as they
+    have rows. Vectors without a label, and those that are null, zero or not
+    finite, link with nothing. Vectors link only with others of their length,
+    and each length has its own codes. A repeated ``vec_id`` keeps one row each.
+    """
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    usable = F.col("label").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)
+    rows = vectors.select("vec_id", "embedding", "label").withColumn("usable", F.coalesce(usable, F.lit(False)))
+    distinct = stored(
+        rows.where("usable and vec_id is not null").groupBy(F.col("label").cast("long").alias("label"), "embedding")
+        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    lengths = [r.n for r in distinct.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()]
+    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                        F.lit(True).alias("kept"))
+    if not lengths:
+        return alone
+    found = functools.reduce(DataFrame.union, (
+        links_within(distinct.where(F.size("embedding") == n), cosine, sample) for n in lengths))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found, "id", "least").withColumnRenamed("node", "id")
     members = stored(

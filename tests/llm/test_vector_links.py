@@ -26,3 +26,24 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in found.values())
     assert vector_links.linked_vectors(df.limit(0)).count() == 0
+
+    # Components of the links that were found are those of all links, since copies are well connected.
+    component = np.array([r[0] for r in good])
+    while (least := np.where(near | np.eye(len(good), dtype=bool), component, 10**6).min(axis=1)).tolist() != component.tolist():
+        component = least
+    assert np.mean([found[r[0]].component_id == c for r, c in zip(good, component)]) >= 0.97
+
+
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for length in (1, 2, 3, 16):
+        for i in range(20):
+            v = rng.normal(size=length)
+            rows += [(len(rows), v.tolist(), 1, "x"), (len(rows) + 1, (2 * v).tolist(), 1, "x")]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, component_id string")
+    found = {r.vec_id: r for r in vector_links.linked_vectors(df).collect()}
+    for i, v, _, _ in rows:
+        same = [np.array(w) for _, w, _, _ in rows if len(w) == len(v)]
+        near = sum(w @ v / np.linalg.norm(w) / np.linalg.norm(v) >= vector_links.COSINE for w in same) - 1
+        assert 1 <= found[i].n_links <= near and (len(v) > 3 or found[i].n_links >= 0.8 * near), (i, len(v))
