@@ -144,7 +144,8 @@ def labelled_sample(docs: DataFrame, text: str, lang: str, per_language: int = S
     picked = (hashed.select(lang, "_draw").distinct()
               .withColumn("_rank", F.row_number().over(Window.partitionBy(lang).orderBy("_draw")))
               .where(F.col("_rank") <= per_language).drop("_rank"))
-    texts = hashed.join(picked, [lang, "_draw"]).groupBy(lang, "_draw").agg(F.min(text).alias(text))
+    # A few hundred hashes a language at most, so they go to the texts and not the other way round.
+    texts = hashed.join(F.broadcast(picked), [lang, "_draw"]).groupBy(lang, "_draw").agg(F.min(text).alias(text))
     rows = texts.orderBy(lang, "_draw").select(lang, F.arrow_udf(count, BinaryType())(text)).collect()
     counts = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.float32).reshape(-1, BUCKETS)
     return counts, [r[0] for r in rows]
