@@ -106,3 +106,12 @@ def test_churn_without_history(spark):
     as_of = dt.datetime(2026, 2, 15, tzinfo=UTC)
     assert [tuple(r) for r in learning.churn_chances(events, as_of, dt.timedelta(days=7)).collect()] == [(1, 0.5)]
     assert learning.churn_chances(events.limit(0), as_of, dt.timedelta(days=7)).count() == 0
+
+
+def test_churn_model_takes_no_subquery_along(spark):
+    day = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    events = spark.createDataFrame([(f"{u}-{d}", u, day + dt.timedelta(days=d)) for u in range(20) for d in range(14 if u % 3 else 5)],
+                                   "event_id string, user_id long, event_time timestamp")
+    found = learning.churn_chances(events, day + dt.timedelta(days=14), dt.timedelta(days=7))
+    assert found.count() == 20
+    assert "subquery" not in found._jdf.queryExecution().toString().lower()
