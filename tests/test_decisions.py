@@ -1,4 +1,4 @@
-"""Account versions at order time, variant comparison and churn, against plain Python."""
+"""Account versions at order time, variant comparison, basket rules and churn, against plain Python."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
-from tessera.plans import changes, learning, web
+from tessera.plans import changes, commerce, learning, web
 from tessera.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -115,3 +115,11 @@ def test_churn_model_takes_no_subquery_along(spark):
     found = learning.churn_chances(events, day + dt.timedelta(days=14), dt.timedelta(days=7))
     assert found.count() == 20
     assert "subquery" not in found._jdf.queryExecution().toString().lower()
+
+
+def test_basket_rules_broadcast_no_products(spark):
+    baskets = spark.createDataFrame([([1, 2, 3],), ([1, 2],), ([3],)], "products array<long>")
+    rules = commerce.basket_rules(baskets)
+    assert {(r.product_a, r.product_b, r.baskets, r.baskets_a, r.baskets_b) for r in rules.collect()} == {
+        (1, 2, 2, 2, 2), (1, 3, 1, 2, 2), (2, 3, 1, 2, 2)}
+    assert "Broadcast" not in rules._jdf.queryExecution().executedPlan().toString()
