@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 #: Rows for each writing task, in files. A task holds much more than a file, so few files are cut short where one task ends.
 FILES_PER_TASK = 4
+#: Rows for each writing task at most, so that large files don't make large tasks.
+ROWS_PER_TASK = 500_000
 
 
 def write_in_ranges(df: DataFrame, path: str, folders: Sequence[str], order: Sequence[str], rows_per_file: int) -> None:
@@ -25,7 +27,7 @@ def write_in_ranges(df: DataFrame, path: str, folders: Sequence[str], order: Seq
     cover ranges of ``order`` that meet in their end points at most. Rows with
     equal values may be split between files, by a hash of the whole row.
     """
-    tasks = df.count() // (rows_per_file * FILES_PER_TASK) + 1
+    tasks = df.count() // min(rows_per_file * FILES_PER_TASK, ROWS_PER_TASK) + 1
     plain = [f.name for f in df.schema if f.dataType.typeName() not in ("map", "variant")]
     dealt = df.repartitionByRange(tasks, *folders, *order, F.xxhash64(*plain))
     (dealt.sortWithinPartitions(*folders, *order).write.mode("errorifexists").option("compression", "zstd")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import stores
 from tessera.session import work_path
-from tessera.sources.stores import KeyedStore
+from tessera.sources.stores import KeyedStore, write_in_ranges
 
 UTC = dt.timezone.utc
 
@@ -44,6 +44,15 @@ def test_files_are_limited_and_cover_separate_ranges(spark):
         F.regexp_extract("_metadata.file_path", r"part-(\d+)", 1)).distinct().count() > 3
 
 
+def test_large_files_are_written_by_several_tasks(spark):
+    path = work_path(spark, "test-store")
+    write_in_ranges(spark.range(1_600_000).selectExpr("id", "1 AS day"), path, ["day"], ["id"], 1_000_000)
+    back = spark.read.parquet(path)
+    assert back.count() == 1_600_000
+    tasks = back.groupBy("_metadata.file_path").count()
+    assert tasks.count() >= 3 and tasks.agg(F.max("count")).first()[0] < 800_000
+
+
 def test_report_comes_from_file_statistics(spark):
     events, path = uneven_events(spark), work_path(spark, "test-store")
     stores.store_events(events, path, 500)
