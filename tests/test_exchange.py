@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import lzma
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.plans import exchange
 from tessera.plans.accounts import ACCOUNT_SCHEMA
+from tessera.sources import task_files
 from tessera.sources.tables import table_path
 
 
@@ -21,6 +25,25 @@ def test_xz_round_trip_with_odd_text(spark, tmp_path):
     assert exchange.same_rows(back, df)
 
 
+def most_memory(work) -> int:
+    """Bytes that Python held at once during ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_xz_files_pass_through_in_parts():
+    line, n = b"x" * 999 + b"\n", 60_000
+    files = pa.RecordBatch.from_pydict({"content": [lzma.compress(line * n, preset=0)]})
+    rows = []
+    peak = most_memory(lambda: rows.extend(b.num_rows for b in task_files.xz_lines(iter([files]))))
+    assert sum(rows) == n
+    assert peak < len(line) * n / 3
+
+
 def test_archive_members_hold_every_row(spark, sf_dir, tmp_path):
     logs = spark.read.parquet(table_path(sf_dir, "app_logs"))
     bundle = exchange.log_archive_bundle(spark, sf_dir, rows_per_shard=400, rows_per_member=150)
