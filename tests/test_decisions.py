@@ -8,6 +8,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tessera.plans import changes, commerce, learning, web
@@ -123,3 +125,13 @@ def test_basket_rules_broadcast_no_products(spark):
     assert {(r.product_a, r.product_b, r.baskets, r.baskets_a, r.baskets_b) for r in rules.collect()} == {
         (1, 2, 2, 2, 2), (1, 3, 1, 2, 2), (2, 3, 1, 2, 2)}
     assert "Broadcast" not in rules._jdf.queryExecution().executedPlan().toString()
+
+
+def test_churn_in_a_session_that_observed_a_query(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    day = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    events = spark.createDataFrame([(f"{u}-{d}", u, day + dt.timedelta(days=d)) for u in range(20) for d in range(14 if u % 3 else 5)],
+                                   "event_id string, user_id long, event_time timestamp")
+    found = learning.churn_chances(events, day + dt.timedelta(days=14), dt.timedelta(days=7)).collect()
+    assert sorted(r.user_id for r in found) == list(range(20))
+    assert all(0 <= r.churn_probability <= 1 for r in found)
